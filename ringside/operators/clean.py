@@ -84,13 +84,16 @@ def typed_bouts(raw: DataFrame, formats: list[str] | None = STANDARD_FORMATS) ->
     ``formats=None`` keeps every round format.  A key still on two different
     rows after de-duplication is ambiguous and dropped as a whole.
     """
+    others = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "METHOD")]
+    raw = raw.select(strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), strip("METHOD").alias("METHOD"),
+                     *others).distinct()
     typed = raw.select(
-        strip("EVENT").alias("event"), bout_title("BOUT").alias("bout"),
+        F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
         F.col("OUTCOME").alias("outcome_pair"), F.col("WEIGHTCLASS").alias("weightclass"),
-        strip("METHOD").alias("method"), P.integer("ROUND").alias("round"),
+        F.col("METHOD").alias("method"), P.integer("ROUND").alias("round"),
         P.clock_seconds("TIME").alias("time_sec"), F.col("TIME_FORMAT").alias("time_format"),
         F.col("REFEREE").alias("referee"), F.col("DETAILS").alias("details"),
-    ).distinct()
+    )
     if formats is not None:
         typed = typed.filter(F.col("time_format").isin(formats))
     copies = F.count(F.lit(1)).over(Window.partitionBy(*BOUT_KEY))
@@ -141,9 +144,18 @@ def exclude_flagged(df: DataFrame, column: str = "division", like: str = "women"
 # ---------------------------------------------------------------- rounds
 
 def type_rounds(raw: DataFrame) -> DataFrame:
-    """Typed round rows (no opponent yet); exact repeats once."""
-    cols = [strip("EVENT").alias("event"), bout_title("BOUT").alias("bout"),
-            P.round_number("ROUND").alias("round"), strip("FIGHTER").alias("fighter")]
+    """Typed round rows (no opponent yet).
+
+    Exact repeated rows count once: repeats are removed on the raw text
+    (with normalised keys) before typing, so two rows that differ only in a
+    column that is not typed, such as a percentage, both count.
+    """
+    keys = [strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), F.col("ROUND"),
+            strip("FIGHTER").alias("FIGHTER")]
+    texts = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "ROUND", "FIGHTER")]
+    raw = raw.select(*keys, *texts).distinct()
+    cols = [F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
+            P.round_number("ROUND").alias("round"), F.col("FIGHTER").alias("fighter")]
     for m in ROUND_MEASURES:
         src = m.upper()
         if m.endswith("_att") and m[:-4] in PAIRED_MEASURES:
@@ -154,7 +166,7 @@ def type_rounds(raw: DataFrame) -> DataFrame:
             cols.append(P.clock_seconds("CTRL").alias(m))
         else:
             cols.append(P.integer(src).alias(m))
-    return raw.select(*cols).distinct()
+    return raw.select(*cols)
 
 
 def with_opponents(rounds: DataFrame, measures: list[str] = ROUND_MEASURES) -> DataFrame:

@@ -9,6 +9,7 @@ from ringside.operators import clean as C
 from ringside.operators import fights as FT
 from ringside.operators import history as H
 from ringside.plans.inputs import Inputs
+from ringside.plans.sql_common import DATED_BOUTS_CTE, ROUNDS_CTE
 from ringside.sources.stages import StageStore
 
 FIGHTER_BOUT = ["event", "bout", "fighter"]
@@ -153,3 +154,49 @@ def chronological_export(spark: SparkSession, source_dir: str) -> DataFrame:
     store = StageStore.for_inputs(spark, source_dir, fresh=True)
     write_csv(out.orderBy("fighter", "seq"), store.path("chronological_csv"))
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+DAYS_SINCE_LAST_SQL = f"""WITH {DATED_BOUTS_CTE}
+SELECT event, bout, fighter, date,
+       CAST(date_diff('day', lag(date) OVER (PARTITION BY fighter ORDER BY date, event, bout), date) AS INTEGER)
+         AS days_since_last_fight
+FROM dfb"""
+
+PRIOR_MEANS_SQL = f"""WITH {DATED_BOUTS_CTE}
+SELECT a.event, a.bout, a.fighter, a.date, AVG(b.sig_str) AS sig_str_mean, AVG(b.rest) AS rest_mean
+FROM o a LEFT JOIN o b ON a.fighter = b.fighter AND b.date < a.date
+GROUP BY a.event, a.bout, a.fighter, a.date"""
+
+PRIOR_PROGRESSION_SQL = f"""WITH {DATED_BOUTS_CTE}
+SELECT a.event, a.bout, a.fighter, a.date,
+       CASE WHEN COUNT(b.i) - COUNT(b.sig_str) > 0 THEN NULL WHEN COUNT(b.i) < 2 THEN 0.0
+            ELSE regr_slope(b.sig_str, b.i) END AS sig_str_progression
+FROM o a LEFT JOIN o b ON a.fighter = b.fighter AND b.date < a.date
+GROUP BY a.event, a.bout, a.fighter, a.date"""
+
+CAREER_SUMMARY_SQL = f"""WITH {DATED_BOUTS_CTE}
+SELECT fighter, COUNT(*) AS bouts, AVG(sig_str) AS sig_str_mean,
+       CASE WHEN COUNT(*) - COUNT(sig_str) > 0 THEN NULL WHEN COUNT(*) < 2 THEN 0.0
+            ELSE regr_slope(sig_str, i) END AS sig_str_progression,
+       MAX(date) AS last_date
+FROM o GROUP BY fighter"""
+
+LATEST_FIGHT_SQL = f"""WITH {DATED_BOUTS_CTE}
+SELECT fighter, event, bout, date, sig_str FROM o
+QUALIFY row_number() OVER (PARTITION BY fighter ORDER BY date DESC, event DESC, bout DESC) = 1"""
+
+COMPLETE_BOUTS_SQL = f"""WITH {ROUNDS_CTE}
+SELECT event, bout, MIN(fighter) AS fighter_a, MAX(fighter) AS fighter_b
+FROM (SELECT DISTINCT event, bout, fighter FROM rs) GROUP BY event, bout HAVING COUNT(*) = 2"""
+
+STAMINA_SQL = f"""WITH {ROUNDS_CTE},
+t AS (
+  SELECT event, bout, fighter,
+         CASE WHEN COUNT(total_str_att) = 1 THEN SUM(total_str_att) / 2.0
+              WHEN COUNT(total_str_att) > 1 AND var_pop(CASE WHEN total_str_att IS NOT NULL THEN round END) > 0
+              THEN regr_slope(total_str_att, round) END AS trend
+  FROM rs GROUP BY ALL)
+SELECT fighter, COUNT(*) AS bouts, AVG(trend) AS stamina FROM t GROUP BY fighter"""
