@@ -70,16 +70,27 @@ o AS (
          date_diff('day', lag(date) OVER (PARTITION BY fighter ORDER BY date, event, bout), date) AS rest
   FROM dfb)"""
 
-# Typed bouts of every format, repeats once, ambiguous keys dropped.
-BOUTS_CTE = f"""tb AS (
+STANDARD_FORMATS_SQL = "('3 Rnd (5-5-5)', '5 Rnd (5-5-5-5-5)')"
+
+
+def bouts_cte(standard_only: bool = False) -> str:
+    """Typed bouts (``ub``) and fighter sides (``sides``): repeats once, ambiguous keys dropped.
+
+    With ``standard_only`` the round-format filter runs before the ambiguity check.
+    """
+    where = f"WHERE time_format IN {STANDARD_FORMATS_SQL}" if standard_only else ""
+    return f"""tb AS (
   SELECT DISTINCT {strip('EVENT')} AS event, {title('BOUT')} AS bout, OUTCOME AS outcome_pair,
          WEIGHTCLASS AS weightclass, {strip('METHOD')} AS method, {group_int('ROUND', r'^\s*(\d+)\s*$')} AS round,
          {seconds('TIME')} AS time_sec, TIME_FORMAT AS time_format, REFEREE AS referee, DETAILS AS details
   FROM bout_results),
-ub AS (SELECT * FROM tb QUALIFY count(*) OVER (PARTITION BY event, bout) = 1),
+ub AS (SELECT * FROM tb {where} QUALIFY count(*) OVER (PARTITION BY event, bout) = 1),
 sides AS (
   SELECT event, bout, 1 AS corner, NULLIF({strip("regexp_extract(bout, '^(.*?) vs\\. (.*)$', 1)")}, '') AS fighter,
          NULLIF(split_part(outcome_pair, '/', 1), '') AS outcome FROM ub
   UNION ALL
   SELECT event, bout, 2, NULLIF({strip("regexp_extract(bout, '^(.*?) vs\\. (.*)$', 2)")}, ''),
          NULLIF(split_part(outcome_pair, '/', 2), '') FROM ub)"""
+
+
+BOUTS_CTE = bouts_cte()

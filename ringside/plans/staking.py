@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringside.functions.parse import implied_probability
 from ringside.operators import clean as C
 from ringside.operators import staking as S
+from ringside.plans import sql_common as SQL
 from ringside.plans.inputs import Inputs
 from ringside.sources.raw import BOOKS
 
@@ -143,3 +144,115 @@ def consensus_odds(spark: SparkSession, source_dir: str) -> DataFrame:
 def bookmaker_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average overround per bookmaker over two-sided ordinary markets."""
     return S.bookmaker_margins(C.ordinary_lines(Inputs(spark, source_dir).raw("odds_lines")), BOOKS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PRICED = f"""ord AS (
+  SELECT CASE WHEN regexp_full_match(card_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(card_date AS DATE) END
+           AS card_date,
+         {SQL.strip('fighter1')} AS fighter1, {SQL.strip('fighter2')} AS fighter2, {SQL.strip('bet')} AS bet,
+         CASE WHEN isnan(betonline) THEN NULL ELSE betonline END AS price
+  FROM (SELECT DISTINCT * FROM odds_lines) WHERE bet_type = 'Ordinary'),
+mk AS (SELECT card_date, fighter1, fighter2, MAX(CASE WHEN bet = fighter1 THEN price END) AS p1,
+              MAX(CASE WHEN bet = fighter2 THEN price END) AS p2 FROM ord GROUP BY ALL),
+sc AS (SELECT s.*, mk.p1 AS odds_red, mk.p2 AS odds_blue FROM model_scores s LEFT JOIN mk
+       ON mk.card_date = s.date AND mk.fighter1 = {SQL.strip('s.fighter_red')}
+       AND mk.fighter2 = {SQL.strip('s.fighter_blue')}),
+sym AS (SELECT a.*, CASE WHEN b.prediction IS NULL THEN a.prediction ELSE (a.prediction + 1 - b.prediction) / 2 END AS p
+        FROM sc a LEFT JOIN model_scores b ON a.event = b.event AND a.bout = b.bout AND b.fighter_red = a.fighter_blue),
+q AS (SELECT *, {SQL.implied('odds_red')} AS q_red, {SQL.implied('odds_blue')} AS q_blue FROM sym)"""
+
+_BETS = f"""{_PRICED},
+b1 AS (SELECT pl.plan_id, pl.threshold, pl.fraction, pl.bankroll AS plan_bankroll, pl.end_date, q.*,
+              CASE WHEN q_red IS NOT NULL AND p - q_red >= threshold THEN 'red'
+                   WHEN q_blue IS NOT NULL AND (1 - p) - q_blue >= threshold THEN 'blue' END AS side
+       FROM q CROSS JOIN staking_plans pl),
+b2 AS (SELECT *, CASE side WHEN 'red' THEN p WHEN 'blue' THEN 1 - p END AS big_p,
+              CASE side WHEN 'red' THEN q_red WHEN 'blue' THEN q_blue END AS qq FROM b1),
+bets AS (SELECT *, COALESCE(fraction * (big_p - qq) / (1 - qq), 0) AS f FROM b2),
+settled AS (SELECT *, CASE side WHEN 'red' THEN CAST(outcome = 1 AS INTEGER) WHEN 'blue' THEN CAST(outcome = 0 AS INTEGER) END
+                        AS won FROM bets),
+ledger AS (SELECT *, CASE WHEN won = 1 THEN f * (1 / qq - 1) WHEN won = 0 THEN -f ELSE 0 END AS r FROM settled)"""
+
+SYMMETRIZE_SCORES_SQL = f"""WITH {_PRICED}
+SELECT event, bout, fighter_red, fighter_blue, p, CAST(p > 0.5 AS INTEGER) AS winner FROM q"""
+
+JOIN_ODDS_SQL = f"""WITH {_PRICED}
+SELECT event, bout, fighter_red, fighter_blue, date, odds_red, odds_blue FROM sc"""
+
+PRICE_EDGES_SQL = f"""WITH {_PRICED}
+SELECT event, bout, fighter_red, prediction, q_red, q_blue, prediction - q_red AS edge_red,
+       (1 - prediction) - q_blue AS edge_blue FROM q"""
+
+SELECT_BETS_SQL = f"""WITH {_BETS}
+SELECT plan_id, event, bout, fighter_red, side, f, plan_bankroll * f AS stake,
+       COALESCE(plan_bankroll * f / qq, 0) AS payout FROM bets"""
+
+SETTLE_BETS_SQL = f"""WITH {_BETS}
+SELECT plan_id, event, bout, fighter_red, side, won, r FROM ledger"""
+
+CARD_SUMMARY_SQL = f"""WITH {_BETS}
+SELECT plan_id, event, COUNT(side) AS bets, SUM(plan_bankroll * f) AS stake,
+       COALESCE(SUM(CASE WHEN side IS NOT NULL THEN big_p * plan_bankroll * f / qq END), 0) AS expected_return,
+       CASE WHEN SUM(plan_bankroll * f) = 0 THEN NULL
+            ELSE (COALESCE(SUM(CASE WHEN side IS NOT NULL THEN big_p * plan_bankroll * f / qq END), 0)
+                  / SUM(plan_bankroll * f) - 1) * 100 END AS expected_roi
+FROM bets GROUP BY plan_id, event"""
+
+BET_TALLIES_SQL = f"""WITH {_BETS}
+, t AS (SELECT plan_id, COUNT(*) FILTER (WHERE won = 1) AS wins, COUNT(*) FILTER (WHERE won = 0) AS losses,
+        COUNT(*) FILTER (WHERE (odds_red IS NOT NULL OR odds_blue IS NOT NULL) AND side IS NULL) AS not_placed,
+        COUNT(*) FILTER (WHERE odds_red IS NOT NULL OR odds_blue IS NOT NULL) AS quoted
+        FROM ledger WHERE end_date IS NULL OR date <= end_date GROUP BY plan_id)
+SELECT plan_id, wins, losses, not_placed,
+       CASE WHEN losses = 0 THEN NULL ELSE wins / losses END AS win_loss_ratio,
+       CASE WHEN wins + losses = 0 THEN NULL ELSE wins / (wins + losses) END AS hit_rate,
+       CASE WHEN quoted = 0 THEN NULL ELSE (wins + losses) / quoted END AS placed_share
+FROM t"""
+
+BACKTEST_BY_DATE_SQL = f"""WITH {_BETS},
+periods AS (SELECT pl.plan_id, pl.bankroll, d.date FROM (SELECT DISTINCT date FROM model_scores) d, staking_plans pl
+            WHERE pl.end_date IS NULL OR d.date <= pl.end_date),
+day AS (SELECT plan_id, date, SUM(r) AS sr, COUNT(side) AS bets FROM ledger GROUP BY ALL),
+curve AS (SELECT p.plan_id, p.date, p.bankroll * product(1 + COALESCE(d.sr, 0)) OVER
+                 (PARTITION BY p.plan_id ORDER BY p.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bankroll,
+                 CAST(COALESCE(d.bets, 0) AS INTEGER) AS bets
+          FROM periods p LEFT JOIN day d USING (plan_id, date)),
+opening AS (SELECT plan_id, CAST(MIN(date) - 1 AS DATE) AS date, ANY_VALUE(bankroll) AS bankroll, 0 AS bets
+            FROM periods GROUP BY plan_id),
+allc AS (SELECT * FROM opening UNION ALL SELECT * FROM curve)
+SELECT plan_id, date, bankroll, bets FROM allc
+QUALIFY COALESCE(MAX(CASE WHEN bankroll <= 0 THEN 1 ELSE 0 END) OVER (PARTITION BY plan_id ORDER BY date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0"""
+
+FLAT_STAKE_PROFIT_SQL = f"""WITH {_PRICED}
+SELECT COUNT(*) FILTER (WHERE prediction > 0.5 AND q_red IS NOT NULL) AS bets,
+       1000 * COALESCE(product(CASE WHEN prediction > 0.5 AND q_red IS NOT NULL THEN
+                 CASE WHEN outcome = 1 THEN 1 + 0.01 * (1 / q_red - 1) ELSE 0.99 END END), 1) AS final_cash
+FROM q"""
+
+RELIABILITY_CURVE_SQL = """SELECT CAST(greatest(ceil(prediction * 10) - 1, 0) AS INTEGER) AS bin, COUNT(*) AS rows,
+       AVG(prediction) AS mean_prediction, AVG(outcome) AS fraction_positive
+FROM model_scores GROUP BY 1"""
+
+PREDICTION_ACCURACY_SQL = f"""WITH {_PRICED}
+SELECT COUNT(*) AS rows, AVG(CAST(CAST(prediction > 0.5 AS INTEGER) = outcome AS DOUBLE)) AS accuracy,
+       AVG(CAST(CAST(p > 0.5 AS INTEGER) = outcome AS DOUBLE)) AS symmetric_accuracy FROM q"""
+
+CARD_PRICES_SQL = f"""SELECT date, fighter_red, fighter_blue, {SQL.implied('CAST(odds_red AS DOUBLE)')} AS q_red,
+       {SQL.implied('CAST(odds_blue AS DOUBLE)')} AS q_blue,
+       {SQL.implied('CAST(odds_red AS DOUBLE)')} + {SQL.implied('CAST(odds_blue AS DOUBLE)')} - 1 AS overround,
+       {SQL.implied('CAST(odds_red AS DOUBLE)')} / ({SQL.implied('CAST(odds_red AS DOUBLE)')}
+         + {SQL.implied('CAST(odds_blue AS DOUBLE)')}) AS fair_red
+FROM upcoming_bouts"""
+
+CONSENSUS_ODDS_SQL = f"""WITH ord AS (SELECT * FROM (SELECT DISTINCT * FROM odds_lines) WHERE bet_type = 'Ordinary')
+SELECT CASE WHEN regexp_full_match(card_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(card_date AS DATE) END
+         AS card_date,
+       {SQL.strip('fighter1')} AS fighter1, {SQL.strip('fighter2')} AS fighter2, {SQL.strip('bet')} AS bet,
+       CAST(({' + '.join(f"CASE WHEN {SQL.implied(b)} IS NULL THEN 0 ELSE 1 END" for b in BOOKS)}) AS INTEGER) AS books,
+       ({' + '.join(f"COALESCE({SQL.implied(b)}, 0)" for b in BOOKS)})
+         / NULLIF({' + '.join(f"CASE WHEN {SQL.implied(b)} IS NULL THEN 0 ELSE 1 END" for b in BOOKS)}, 0)
+         AS consensus_prob
+FROM ord"""
