@@ -84,12 +84,17 @@ def latest_fight(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.latest_per_key(fb, "fighter", ["date", "event", "bout"], ["event", "bout", "date", "sig_str"])
 
 
-def striking_rates(i: Inputs) -> DataFrame:
-    """Per dated fighter-bout: earlier mean of significant strikes per minute."""
+def striking_rates_source(i: Inputs) -> DataFrame:
+    """Per dated fighter-bout: significant strikes per minute as ``rate``."""
     fb = i.dated_fighter_bouts(["sig_str"])
     times = FT.result_sides(i.results(formats=None)).select(*FIGHTER_BOUT, "total_time")
     fb = FT.per_minute(fb.join(times, FIGHTER_BOUT, "left"), ["sig_str"])
-    pit = H.point_in_time(fb.withColumnRenamed("sig_str_per_min", "rate"), ["rate"], rest=False)
+    return fb.select(*FIGHTER_BOUT, "date", F.col("sig_str_per_min").alias("rate"))
+
+
+def striking_rates(i: Inputs) -> DataFrame:
+    """Per dated fighter-bout: earlier mean of significant strikes per minute."""
+    pit = H.point_in_time(striking_rates_source(i), ["rate"], rest=False)
     return pit.select(*FIGHTER_BOUT, "date", "rate_mean")
 
 

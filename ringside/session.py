@@ -8,23 +8,28 @@ from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stages and lineage cuts are written below it, so it must be shared by all
-    executors.  Only a local session without the setting gets a fresh folder
-    of its own.
+    Stages and lineage cuts are written below it, so it must be reachable by
+    all executors and outlive one application (a resumed run finds its
+    stages there).  Only a local session without the setting gets a fresh
+    folder of its own.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="ringside-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    folder = tempfile.mkdtemp(prefix="ringside-")
+    sc.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
