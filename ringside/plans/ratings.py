@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from ringside.functions.stats import guarded_corr
 from ringside.operators import ratings as R
 from ringside.plans.inputs import Inputs
+from ringside.plans.sql_common import BOUTS_CTE, CARDS_CTE
+
+# Reference SQL for the rated bouts, in the order the Elo fold takes them: every
+# round format, repeats once, ambiguous keys dropped, dated cards only.
+RATED_BOUTS_SQL = f"""WITH {CARDS_CTE}, {BOUTS_CTE}
+SELECT ub.event, ub.bout, cards.date, r.fighter AS fighter_red, b.fighter AS fighter_blue,
+       CASE WHEN ub.outcome_pair LIKE 'W%' THEN 1 ELSE 0 END AS outcome
+FROM ub JOIN cards USING (event)
+JOIN sides r ON r.event = ub.event AND r.bout = ub.bout AND r.corner = 1
+JOIN sides b ON b.event = ub.event AND b.bout = ub.bout AND b.corner = 2
+WHERE cards.date IS NOT NULL
+ORDER BY cards.date, ub.event, ub.bout"""
 
 ELO_COLUMNS = ["event", "bout", "date", "fighter_red", "fighter_blue", "outcome", "elo_red", "elo_blue",
                "bouts_red", "bouts_blue"]
