@@ -14,14 +14,29 @@ from ringside.plans.sql_common import BOUTS_CTE, CARDS_CTE
 
 # Reference SQL for the rated bouts, in the order the Elo fold takes them: every
 # round format, repeats once, ambiguous keys dropped, dated cards only.
-RATED_BOUTS_SQL = f"""WITH {CARDS_CTE}, {BOUTS_CTE}
-SELECT ub.event, ub.bout, cards.date, r.fighter AS fighter_red, b.fighter AS fighter_blue,
-       CASE WHEN ub.outcome_pair LIKE 'W%' THEN 1 ELSE 0 END AS outcome
-FROM ub JOIN cards USING (event)
-JOIN sides r ON r.event = ub.event AND r.bout = ub.bout AND r.corner = 1
-JOIN sides b ON b.event = ub.event AND b.bout = ub.bout AND b.corner = 2
-WHERE cards.date IS NOT NULL
-ORDER BY cards.date, ub.event, ub.bout"""
+_RATED = f"""{CARDS_CTE}, {BOUTS_CTE},
+rb AS (
+  SELECT ub.event, ub.bout, cards.date, r.fighter AS fighter_red, b.fighter AS fighter_blue,
+         CASE WHEN ub.outcome_pair LIKE 'W%' THEN 1 ELSE 0 END AS outcome
+  FROM ub JOIN cards USING (event)
+  JOIN sides r ON r.event = ub.event AND r.bout = ub.bout AND r.corner = 1
+  JOIN sides b ON b.event = ub.event AND b.bout = ub.bout AND b.corner = 2
+  WHERE cards.date IS NOT NULL)"""
+
+RATED_BOUTS_SQL = f"""WITH {_RATED} SELECT * FROM rb ORDER BY date, event, bout"""
+
+# The last quarter (rounded up) of the bouts in time order is the test set.
+TAIL_SPLIT_SQL = f"""WITH {_RATED},
+o AS (SELECT event, bout, date, CAST(row_number() OVER (ORDER BY date, event, bout) AS BIGINT) AS position,
+             COUNT(*) OVER () AS n FROM rb)
+SELECT event, bout, date, position, CASE WHEN position > n - ceil(0.25 * n) THEN 'test' ELSE 'train' END AS split
+FROM o"""
+
+# Cut at the date of the bout at zero-based position floor(0.85 n) in date order.
+DATE_QUANTILE_SPLIT_SQL = f"""WITH {_RATED},
+d AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS i FROM rb),
+cut AS (SELECT MIN(date) AS cut FROM d WHERE i = (SELECT floor(0.85 * COUNT(*)) FROM rb))
+SELECT event, bout, date, CASE WHEN date < (SELECT cut FROM cut) THEN 'train' ELSE 'test' END AS split FROM rb"""
 
 ELO_COLUMNS = ["event", "bout", "date", "fighter_red", "fighter_blue", "outcome", "elo_red", "elo_blue",
                "bouts_red", "bouts_blue"]

@@ -256,3 +256,45 @@ SELECT CASE WHEN regexp_full_match(card_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN
          / NULLIF({' + '.join(f"CASE WHEN {SQL.implied(b)} IS NULL THEN 0 ELSE 1 END" for b in BOOKS)}, 0)
          AS consensus_prob
 FROM ord"""
+
+PERIOD_RETURNS_SQL = f"""WITH bt AS ({BACKTEST_BY_DATE_SQL})
+SELECT plan_id, date, bankroll,
+       CASE WHEN lag(bankroll) OVER w = 0 THEN NULL ELSE bankroll / lag(bankroll) OVER w - 1 END AS ret
+FROM bt WINDOW w AS (PARTITION BY plan_id ORDER BY date)"""
+
+RETURN_STATS_SQL = f"""WITH pr AS ({PERIOD_RETURNS_SQL})
+SELECT plan_id, arg_max(bankroll, date) AS final_bankroll, arg_max(bankroll, date) / arg_min(bankroll, date) - 1 AS roi,
+       100 * AVG(ret) AS mean_return_pct, stddev_pop(ret) AS return_stdev,
+       CASE WHEN stddev_pop(ret) = 0 THEN 0 ELSE AVG(ret) / stddev_pop(ret) END AS sharpe
+FROM pr GROUP BY plan_id"""
+
+BANKROLL_BY_BET_SQL = f"""WITH {_BETS},
+placed AS (SELECT plan_id, plan_bankroll, date, event, bout, fighter_red, r FROM ledger
+           WHERE side IS NOT NULL AND (end_date IS NULL OR date <= end_date)),
+curve AS (SELECT plan_id, CAST(row_number() OVER w AS INTEGER) AS seq, event, bout, fighter_red,
+                 plan_bankroll * product(1 + r) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bankroll
+          FROM placed WINDOW w AS (PARTITION BY plan_id ORDER BY date, event, bout, fighter_red)),
+allc AS (SELECT plan_id, 0 AS seq, NULL AS event, NULL AS bout, NULL AS fighter_red, bankroll FROM staking_plans
+         UNION ALL SELECT * FROM curve)
+SELECT * FROM allc
+QUALIFY COALESCE(MAX(CASE WHEN bankroll <= 0 THEN 1 ELSE 0 END) OVER (PARTITION BY plan_id ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0"""
+
+BOOKMAKER_MARGINS_SQL = f"""WITH ord AS (
+  SELECT CASE WHEN regexp_full_match(card_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(card_date AS DATE) END
+           AS card_date,
+         {SQL.strip('fighter1')} AS fighter1, {SQL.strip('fighter2')} AS fighter2, {SQL.strip('bet')} AS bet,
+         {', '.join(BOOKS)}
+  FROM (SELECT DISTINCT * FROM odds_lines) WHERE bet_type = 'Ordinary'),
+books AS (SELECT * FROM (VALUES {', '.join(f"('{b}')" for b in BOOKS)}) t(book)),
+long AS ({' UNION ALL '.join(
+    f"SELECT card_date, fighter1, fighter2, bet, '{b}' AS book, CASE WHEN isnan({b}) THEN NULL ELSE {b} END AS price FROM ord"
+    for b in BOOKS)}),
+m AS (SELECT book, card_date, fighter1, fighter2,
+             COUNT(DISTINCT CASE WHEN bet = fighter1 THEN price END) AS n1,
+             COUNT(DISTINCT CASE WHEN bet = fighter2 THEN price END) AS n2,
+             MAX(CASE WHEN bet = fighter1 THEN price END) AS p1, MAX(CASE WHEN bet = fighter2 THEN price END) AS p2
+      FROM long GROUP BY ALL),
+ok AS (SELECT book, {SQL.implied('p1')} + {SQL.implied('p2')} - 1 AS overround FROM m WHERE n1 = 1 AND n2 = 1)
+SELECT books.book, COUNT(ok.book) AS markets, AVG(ok.overround) AS mean_overround
+FROM books LEFT JOIN ok USING (book) GROUP BY books.book"""
