@@ -7,17 +7,19 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# Characters removed at both ends of scraped text (plain ``trim`` keeps tabs).
+EDGE_WHITESPACE = " \t\r\n"
 
 
 def strip(c: Column | str) -> Column:
-    """Remove spaces, tabs and line breaks at both ends (``trim`` keeps tabs)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_WS, "")
+    """Remove spaces, tabs and line breaks at both ends, without a regex."""
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(EDGE_WHITESPACE))
 
 
 def squeeze_spaces(c: Column | str) -> Column:
-    """Make each run of spaces one space."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, " {2,}", " ")
+    """Make each run of spaces one space; the regex runs only on text that has a run."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.contains("  "), F.regexp_replace(c, " {2,}", " ")).otherwise(c)
 
 
 def bout_title(c: Column | str) -> Column:
