@@ -24,6 +24,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
 
 
+def _input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Names, sizes and modification times of the entries of the input folder.
+
+    One file-system call per table (a content summary for a table stored as
+    a folder); the files themselves are not read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(conf)
+    parts = []
+    for st in fs.listStatus(root):
+        size = fs.getContentSummary(st.getPath()).getLength() if st.isDirectory() else st.getLen()
+        parts.append(f"{st.getPath().getName()}:{size}:{st.getModificationTime()}")
+    return ",".join(sorted(parts))
+
+
+def _code_fingerprint() -> str:
+    """Digest of the library's source files, so stages never outlive the code that built them."""
+    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()
+
+
 class StageStore:
     """Stages of one input folder under a root folder.
 
@@ -39,11 +69,15 @@ class StageStore:
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, source_dir: str, fresh: bool = False) -> "StageStore":
-        """Store keyed by the input folder and library version, below the work folder.
+        """Store keyed by the input files and the library code, below the work folder.
 
-        ``fresh=True`` takes a new, empty store for this run.
+        A stage is reused only while the input folder holds the same files
+        (names, sizes, modification times) and the library is the same code,
+        so a changed table or a new release rebuilds it.  ``fresh=True``
+        takes a new, empty store for this run.
         """
-        key = hashlib.sha1(f"{os.path.abspath(source_dir)}|{__version__}".encode()).hexdigest()[:16]
+        ident = f"{os.path.abspath(source_dir)}|{__version__}|{_input_fingerprint(spark, source_dir)}|{_code_fingerprint()}"
+        key = hashlib.sha1(ident.encode()).hexdigest()[:16]
         if fresh:
             key = f"{key}-{uuid.uuid4().hex[:8]}"
         return cls(spark, os.path.join(work_dir(spark), "stages", key))
