@@ -26,10 +26,10 @@ def work_dir(spark: SparkSession) -> str:
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="ringside-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # spark.checkpoint.dir cannot change at run time; the context's own
+    # checkpoint folder carries the choice for the rest of the session.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ringside-"))
+    return sc.getCheckpointDir()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
