@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.functions.stats import round_trend
@@ -23,6 +23,29 @@ def fight_totals(rounds: DataFrame, measures: list[str], trends: list[str] | Non
     return rounds.groupBy(*key).agg(*aggs)
 
 
+def with_round_opponent(rounds: DataFrame, measures: list[str]) -> DataFrame:
+    """Add ``<m>_allowed``, the opponent's value in the same round, to every round row.
+
+    A round has an opponent only with exactly two rows of two different
+    fighters (as in pairing); other rows get nulls.  The opponent's value is
+    read off per-round window sums rather than a self-join: with both values
+    present it is the round sum minus one's own, with only the opponent's
+    present it is the round sum, otherwise null.  The window is partitioned
+    by the round, so typed rounds already placed by bout need no shuffle.
+    """
+    w = Window.partitionBy("event", "bout", "round")
+    paired = ((F.count(F.lit(1)).over(w) == 2)
+              & (F.min("fighter").over(w) != F.max("fighter").over(w)))
+    cols = {}
+    for m in measures:
+        present = F.count(m).over(w)
+        total = F.sum(m).over(w)
+        other = (F.when(present == 2, total - F.col(m))
+                 .when((present == 1) & F.col(m).isNull(), total))
+        cols[f"{m}_allowed"] = F.when(paired, other)
+    return rounds.withColumns(cols)
+
+
 def allowed_totals(paired_rounds: DataFrame, measures: list[str]) -> DataFrame:
     """Sums of the opponent's measures over a fighter's rounds that have an opponent."""
     return paired_rounds.groupBy(*FIGHTER_BOUT).agg(

@@ -15,9 +15,22 @@ from ringside.sources.stages import StageStore
 FIGHTER_BOUT = ["event", "bout", "fighter"]
 
 
+ALLOWED = [f"{m}_allowed" for m in C.ROUND_MEASURES]
+
+
 def fighter_bout_stage(i: Inputs) -> DataFrame:
-    """Fighter-bout totals and trends of every round measure, card date and result."""
-    totals = FT.fight_totals(i.rounds(), C.ROUND_MEASURES, C.ROUND_MEASURES)
+    """Fighter-bout totals and trends of every round measure, the opponent's totals, card date and result.
+
+    Own and allowed totals come from one pass over the typed rounds: the
+    opponent's figures are read off per-round windows and summed in the same
+    aggregate as one's own, so the largest table is scanned, typed and
+    shuffled once.  Later stages read the allowed totals from here instead
+    of pairing the rounds again.
+    """
+    rounds = FT.with_round_opponent(i.rounds(), C.ROUND_MEASURES)
+    totals = FT.fight_totals(rounds, C.ROUND_MEASURES + ALLOWED, C.ROUND_MEASURES)
+    trends = [f"{m}_trend" for m in C.ROUND_MEASURES]
+    totals = totals.select(*FIGHTER_BOUT, *C.ROUND_MEASURES, *trends, *ALLOWED)
     results = FT.result_sides(i.results(formats=None))
     return FT.enrich_fights(totals, i.cards(), results)
 
@@ -31,10 +44,8 @@ def fighter_bout_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def engineered_stats(i: Inputs, bouts: DataFrame) -> DataFrame:
-    """Differentials, per-minute rates, accuracies and rest days of fighter-bouts."""
-    allowed = FT.allowed_totals(C.with_opponents(i.rounds()), C.ROUND_MEASURES)
-    df = bouts.join(allowed, FIGHTER_BOUT, "left").fillna(0, subset=[f"{m}_allowed" for m in C.ROUND_MEASURES])
-    df = FT.differentials(df, C.ROUND_MEASURES)
+    """Differentials, per-minute rates, accuracies and rest days of the fighter-bout stage."""
+    df = FT.differentials(bouts, C.ROUND_MEASURES)
     own_and_allowed = C.ROUND_MEASURES + [f"{m}_allowed" for m in C.ROUND_MEASURES]
     df = FT.per_minute(df, own_and_allowed)
     df = FT.accuracies(df, C.PAIRED_MEASURES)
