@@ -116,10 +116,13 @@ def striking_rate_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     bouts = C.bout_pairs(C.typed_bouts(i.raw("bout_results"), None))
     dates = i.cards().select("event", "date").filter(F.col("date").isNotNull())
     bouts = bouts.join(dates, "event").select("event", "bout", "date", "fighter_red", "fighter_blue")
-    red = rates.select("event", "bout", F.col("fighter").alias("fighter_red"), F.col("rate_mean").alias("rate_mean_red"))
-    blue = rates.select("event", "bout", F.col("fighter").alias("fighter_blue"),
-                        F.col("rate_mean").alias("rate_mean_blue"))
-    out = bouts.join(red, ["event", "bout", "fighter_red"], "left").join(blue, ["event", "bout", "fighter_blue"], "left")
+    # One join on the bout brings both corners' rows; picking each corner's
+    # rate by name then groups on the join's own partitioning (no shuffle).
+    side = F.col("fighter")
+    out = (bouts.join(rates.select("event", "bout", "fighter", "rate_mean"), ["event", "bout"], "left")
+           .groupBy("event", "bout", "date", "fighter_red", "fighter_blue")
+           .agg(F.max(F.when(side == F.col("fighter_red"), F.col("rate_mean"))).alias("rate_mean_red"),
+                F.max(F.when(side == F.col("fighter_blue"), F.col("rate_mean"))).alias("rate_mean_blue")))
     return out.select("event", "bout", "date", "fighter_red", "fighter_blue", "rate_mean_red", "rate_mean_blue",
                       (F.col("rate_mean_red") - F.col("rate_mean_blue")).alias("rate_direct_difference"))
 
