@@ -9,7 +9,7 @@ from ringside.operators import clean as C
 from ringside.operators import fights as FT
 from ringside.operators import history as H
 from ringside.plans.inputs import Inputs
-from ringside.plans.sql_common import DATED_BOUTS_CTE, ROUNDS_CTE
+from ringside.plans.sql_common import BOUTS_CTE, CARDS_CTE, DATED_BOUTS_CTE, ROUNDS_CTE, TYPED_ROUNDS_CTE
 from ringside.sources.stages import StageStore
 
 FIGHTER_BOUT = ["event", "bout", "fighter"]
@@ -219,3 +219,22 @@ t AS (
               THEN regr_slope(total_str_att, round) END AS trend
   FROM rs GROUP BY ALL)
 SELECT fighter, COUNT(*) AS bouts, AVG(trend) AS stamina FROM t GROUP BY fighter"""
+
+
+def _trend_sql(m: str) -> str:
+    return (f"CASE WHEN COUNT({m}) = 1 THEN SUM({m}) / 2 "
+            f"WHEN COUNT({m}) > 1 AND regr_sxx({m}, round) > 0 THEN regr_slope({m}, round) END")
+
+
+FIGHTER_BOUT_TOTALS_SQL = f"""WITH {CARDS_CTE}, {TYPED_ROUNDS_CTE}, {BOUTS_CTE},
+fb AS (SELECT event, bout, fighter, CAST(COALESCE(SUM(sig_str), 0) AS BIGINT) AS sig_str,
+              CAST(COALESCE(SUM(total_str_att), 0) AS BIGINT) AS total_str_att,
+              {_trend_sql('sig_str')} AS sig_str_trend, {_trend_sql('total_str_att')} AS total_str_att_trend
+       FROM tr GROUP BY event, bout, fighter),
+res AS (SELECT s.event, s.bout, s.fighter, s.outcome, ub.method, ub.round, ub.time_sec AS last_round_time,
+               (ub.round - 1) * 300 + ub.time_sec AS total_time
+        FROM sides s JOIN ub ON s.event = ub.event AND s.bout = ub.bout)
+SELECT fb.event, fb.bout, fb.fighter, cards.date, fb.sig_str, fb.total_str_att, fb.sig_str_trend,
+       fb.total_str_att_trend, res.outcome, res.method, res.round, res.last_round_time, res.total_time
+FROM fb LEFT JOIN cards ON cards.event = fb.event
+LEFT JOIN res ON res.event = fb.event AND res.bout = fb.bout AND res.fighter = fb.fighter"""

@@ -94,3 +94,39 @@ sides AS (
 
 
 BOUTS_CTE = bouts_cte()
+
+
+def attempted(x: str) -> str:
+    return group_int(x, r"^\s*(\d+) of (\d+)\s*$", 2)
+
+
+def integer(x: str) -> str:
+    return group_int(x, r"^\s*(\d+)\s*$", 1)
+
+
+# Typed round measures in output order (the same list as the cleaner's).
+PAIRED = ["sig_str", "total_str", "td", "head", "body", "leg", "distance", "clinch", "ground"]
+MEASURES = ["kd", "sig_str", "sig_str_att", "total_str", "total_str_att", "td", "td_att", "sub_att", "rev", "ctrl",
+            "head", "head_att", "body", "body_att", "leg", "leg_att", "distance", "distance_att", "clinch",
+            "clinch_att", "ground", "ground_att"]
+
+
+def _measure(m: str) -> str:
+    if m.endswith("_att") and m[:-4] in PAIRED:
+        return attempted(m[:-4].upper())
+    if m in PAIRED:
+        return landed(m.upper())
+    if m == "ctrl":
+        return seconds("CTRL")
+    return integer(m.upper())
+
+
+# Every round measure typed (``tr``), over raw rows with normalised keys, exact repeats once.
+TYPED_ROUNDS_CTE = f"""raw_r AS (
+  SELECT DISTINCT {strip('EVENT')} AS event, {title('BOUT')} AS bout, ROUND, {strip('FIGHTER')} AS fighter,
+         KD, SIG_STR, SIG_STR_PCT, TOTAL_STR, TD, TD_PCT, SUB_ATT, REV, CTRL, HEAD, BODY, LEG, DISTANCE, CLINCH, GROUND
+  FROM round_stats),
+tr AS (
+  SELECT event, bout, {group_int('ROUND', r'(\d+)')} AS round, fighter,
+         {', '.join(f"{_measure(m)} AS {m}" for m in MEASURES)}
+  FROM raw_r)"""
