@@ -226,15 +226,71 @@ def _trend_sql(m: str) -> str:
             f"WHEN COUNT({m}) > 1 AND regr_sxx({m}, round) > 0 THEN regr_slope({m}, round) END")
 
 
+# Per fighter and bout of every format: result, final round, its time and the fight's total time.
+_RESULT_SIDES = """res AS (
+  SELECT s.event, s.bout, s.fighter, s.outcome, ub.method, ub.round, ub.time_sec AS last_round_time,
+         (ub.round - 1) * 300 + ub.time_sec AS total_time
+  FROM sides s JOIN ub ON s.event = ub.event AND s.bout = ub.bout)"""
+
 FIGHTER_BOUT_TOTALS_SQL = f"""WITH {CARDS_CTE}, {TYPED_ROUNDS_CTE}, {BOUTS_CTE},
 fb AS (SELECT event, bout, fighter, CAST(COALESCE(SUM(sig_str), 0) AS BIGINT) AS sig_str,
               CAST(COALESCE(SUM(total_str_att), 0) AS BIGINT) AS total_str_att,
               {_trend_sql('sig_str')} AS sig_str_trend, {_trend_sql('total_str_att')} AS total_str_att_trend
        FROM tr GROUP BY event, bout, fighter),
-res AS (SELECT s.event, s.bout, s.fighter, s.outcome, ub.method, ub.round, ub.time_sec AS last_round_time,
-               (ub.round - 1) * 300 + ub.time_sec AS total_time
-        FROM sides s JOIN ub ON s.event = ub.event AND s.bout = ub.bout)
+{_RESULT_SIDES}
 SELECT fb.event, fb.bout, fb.fighter, cards.date, fb.sig_str, fb.total_str_att, fb.sig_str_trend,
        fb.total_str_att_trend, res.outcome, res.method, res.round, res.last_round_time, res.total_time
 FROM fb LEFT JOIN cards ON cards.event = fb.event
 LEFT JOIN res ON res.event = fb.event AND res.bout = fb.bout AND res.fighter = fb.fighter"""
+
+STRIKING_RATE_COMPARISON_SQL = f"""WITH {DATED_BOUTS_CTE}, {BOUTS_CTE}, {_RESULT_SIDES},
+rt AS (SELECT dfb.event, dfb.bout, dfb.fighter, dfb.date, dfb.sig_str / NULLIF(res.total_time, 0) * 60 AS rate
+       FROM dfb LEFT JOIN res ON res.event = dfb.event AND res.bout = dfb.bout AND res.fighter = dfb.fighter),
+pit AS (SELECT a.event, a.bout, a.fighter, AVG(b.rate) AS rate_mean
+        FROM rt a LEFT JOIN rt b ON a.fighter = b.fighter AND b.date < a.date GROUP BY a.event, a.bout, a.fighter),
+bouts AS (SELECT ub.event, ub.bout, cards.date, r.fighter AS fighter_red, b.fighter AS fighter_blue
+          FROM ub JOIN cards ON cards.event = ub.event
+          JOIN sides r ON r.event = ub.event AND r.bout = ub.bout AND r.corner = 1
+          JOIN sides b ON b.event = ub.event AND b.bout = ub.bout AND b.corner = 2
+          WHERE cards.date IS NOT NULL)
+SELECT bouts.event, bouts.bout, bouts.date, bouts.fighter_red, bouts.fighter_blue, pr.rate_mean AS rate_mean_red,
+       pb.rate_mean AS rate_mean_blue, pr.rate_mean - pb.rate_mean AS rate_direct_difference
+FROM bouts
+LEFT JOIN pit pr ON pr.event = bouts.event AND pr.bout = bouts.bout AND pr.fighter = bouts.fighter_red
+LEFT JOIN pit pb ON pb.event = bouts.event AND pb.bout = bouts.bout AND pb.fighter = bouts.fighter_blue"""
+
+EXCLUDE_DEBUTS_SQL = f"""WITH cb AS ({COMPLETE_BOUTS_SQL}), ds AS ({DAYS_SINCE_LAST_SQL})
+SELECT cb.event, cb.bout, cb.fighter_a, cb.fighter_b FROM cb
+JOIN ds a ON a.event = cb.event AND a.bout = cb.bout AND a.fighter = cb.fighter_a
+JOIN ds b ON b.event = cb.event AND b.bout = cb.bout AND b.fighter = cb.fighter_b
+WHERE a.days_since_last_fight IS NOT NULL AND b.days_since_last_fight IS NOT NULL"""
+
+FIGHT_ENGINEERED_STATS_SQL = f"""WITH {CARDS_CTE}, {TYPED_ROUNDS_CTE}, {BOUTS_CTE}, {_RESULT_SIDES},
+own AS (SELECT event, bout, fighter, COALESCE(SUM(sig_str), 0) AS sig_str, COALESCE(SUM(sig_str_att), 0) AS sig_str_att
+        FROM tr GROUP BY event, bout, fighter),
+ok AS (SELECT event, bout, round FROM tr GROUP BY ALL HAVING COUNT(*) = 2 AND COUNT(DISTINCT fighter) = 2),
+allowed AS (
+  SELECT a.event, a.bout, a.fighter, COALESCE(SUM(b.sig_str), 0) AS sig_str_allowed,
+         COALESCE(SUM(b.sig_str_att), 0) AS sig_str_att_allowed
+  FROM tr a
+  JOIN ok ON ok.event = a.event AND ok.bout = a.bout AND ok.round IS NOT DISTINCT FROM a.round
+  JOIN tr b ON b.event = a.event AND b.bout = a.bout AND b.round IS NOT DISTINCT FROM a.round AND b.fighter <> a.fighter
+  GROUP BY a.event, a.bout, a.fighter),
+base AS (
+  SELECT own.event, own.bout, own.fighter, cards.date, own.sig_str, own.sig_str_att,
+         COALESCE(allowed.sig_str_allowed, 0) AS sig_str_allowed,
+         COALESCE(allowed.sig_str_att_allowed, 0) AS sig_str_att_allowed, res.total_time
+  FROM own LEFT JOIN cards ON cards.event = own.event
+  LEFT JOIN allowed ON allowed.event = own.event AND allowed.bout = own.bout AND allowed.fighter = own.fighter
+  LEFT JOIN res ON res.event = own.event AND res.bout = own.bout AND res.fighter = own.fighter),
+ds AS (SELECT event, bout, fighter,
+              CAST(date_diff('day', lag(date) OVER (PARTITION BY fighter ORDER BY date, event, bout), date) AS INTEGER)
+                AS days_since_last_fight
+       FROM base WHERE date IS NOT NULL)
+SELECT base.event, base.bout, base.fighter, base.date, CAST(base.sig_str - base.sig_str_allowed AS BIGINT) AS sig_str_diff,
+       base.sig_str / NULLIF(base.total_time, 0) * 60 AS sig_str_per_min,
+       base.sig_str_allowed / NULLIF(base.total_time, 0) * 60 AS sig_str_allowed_per_min,
+       base.sig_str / NULLIF(base.sig_str_att, 0) AS sig_str_accuracy,
+       base.sig_str_allowed / NULLIF(base.sig_str_att_allowed, 0) AS sig_str_allowed_accuracy,
+       ds.days_since_last_fight
+FROM base LEFT JOIN ds ON ds.event = base.event AND ds.bout = base.bout AND ds.fighter = base.fighter"""
