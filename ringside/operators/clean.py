@@ -244,13 +244,16 @@ def page_records(profiles: DataFrame, pages: DataFrame) -> DataFrame:
     """Record counts read from stored profile pages, one row per profile address.
 
     Pages are reduced to ``(url, counts)`` before the join, so the wide html
-    column is never shuffled.
+    column is never shuffled.  Should one address have several stored pages
+    with a record, the one with the lowest ``page_id`` counts.
     """
     recs = record_columns(F.col("html"))
+    names = list(recs)
     parsed = (pages.filter(F.col("html").contains("Record:"))
-              .select("url", *[c.alias(n) for n, c in recs.items()])
+              .select("url", "page_id", *[c.alias(n) for n, c in recs.items()])
               .filter("has_record = 1")
-              .dropDuplicates(["url"]))
+              .groupBy("url").agg(F.min_by(F.struct(*names), F.col("page_id")).alias("_r"))
+              .select("url", *[F.col(f"_r.{n}").alias(n) for n in names]))
     urls = profiles.select(F.col("URL").alias("url")).distinct()
     out = urls.join(parsed, "url", "left")
     return out.select("url", "wins", "losses", "draws", "nc", "wl_percentage",

@@ -294,3 +294,9 @@ SELECT base.event, base.bout, base.fighter, base.date, CAST(base.sig_str - base.
        base.sig_str_allowed / NULLIF(base.sig_str_att_allowed, 0) AS sig_str_allowed_accuracy,
        ds.days_since_last_fight
 FROM base LEFT JOIN ds ON ds.event = base.event AND ds.bout = base.bout AND ds.fighter = base.fighter"""
+
+CHRONOLOGICAL_EXPORT_SQL = f"""WITH {CARDS_CTE}, {ROUNDS_CTE},
+fb AS (SELECT event, bout, fighter, CAST(COALESCE(SUM(sig_str), 0) AS BIGINT) AS sig_str FROM rs GROUP BY ALL)
+SELECT fighter, CAST(row_number() OVER (PARTITION BY fighter ORDER BY cards.date NULLS LAST, fb.event, fb.bout) AS INTEGER)
+         AS seq, fb.event, fb.bout, cards.date, fb.sig_str
+FROM fb LEFT JOIN cards ON cards.event = fb.event"""
