@@ -85,9 +85,8 @@ def typed_bouts(raw: DataFrame, formats: list[str] | None = STANDARD_FORMATS) ->
     rows after de-duplication is ambiguous and dropped as a whole.
     """
     others = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "METHOD")]
-    # One shuffle by bout serves both the repeat check and the ambiguity count.
     raw = raw.select(strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), strip("METHOD").alias("METHOD"),
-                     *others).repartition("EVENT", "BOUT").distinct()
+                     *others).distinct()
     typed = raw.select(
         F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
         F.col("OUTCOME").alias("outcome_pair"), F.col("WEIGHTCLASS").alias("weightclass"),
@@ -154,9 +153,8 @@ def type_rounds(raw: DataFrame) -> DataFrame:
     keys = [strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), F.col("ROUND"),
             strip("FIGHTER").alias("FIGHTER")]
     texts = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "ROUND", "FIGHTER")]
-    # Placing rows by bout serves the repeat check and every later grouping
-    # by round, fighter-bout or bout without another shuffle; a bout is small.
-    raw = raw.select(*keys, *texts).repartition("EVENT", "BOUT").distinct()
+    # The repeat check is a partial aggregation, so copies collapse before the shuffle.
+    raw = raw.select(*keys, *texts).distinct()
     cols = [F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
             P.round_number("ROUND").alias("round"), F.col("FIGHTER").alias("fighter")]
     for m in ROUND_MEASURES:

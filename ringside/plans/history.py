@@ -21,16 +21,15 @@ ALLOWED = [f"{m}_allowed" for m in C.ROUND_MEASURES]
 def fighter_bout_stage(i: Inputs) -> DataFrame:
     """Fighter-bout totals and trends of every round measure, the opponent's totals, card date and result.
 
-    Own and allowed totals come from one pass over the typed rounds: the
-    opponent's figures are read off per-round windows and summed in the same
-    aggregate as one's own, so the largest table is scanned, typed and
-    shuffled once.  Later stages read the allowed totals from here instead
-    of pairing the rounds again.
+    Every grouping here (repeats, rounds, fighter-bouts) is a partial
+    aggregation, so a hot key or a large group of copies is combined before
+    it is shuffled.  Later stages read the allowed totals from this stage
+    instead of pairing the rounds again.
     """
-    rounds = FT.with_round_opponent(i.rounds(), C.ROUND_MEASURES)
-    totals = FT.fight_totals(rounds, C.ROUND_MEASURES + ALLOWED, C.ROUND_MEASURES)
-    trends = [f"{m}_trend" for m in C.ROUND_MEASURES]
-    totals = totals.select(*FIGHTER_BOUT, *C.ROUND_MEASURES, *trends, *ALLOWED)
+    rounds = i.rounds()
+    totals = FT.fight_totals(rounds, C.ROUND_MEASURES, C.ROUND_MEASURES)
+    allowed = FT.allowed_totals(C.with_opponents(rounds), C.ROUND_MEASURES)
+    totals = totals.join(allowed, FIGHTER_BOUT, "left").fillna(0, subset=ALLOWED)
     results = FT.result_sides(i.results(formats=None))
     return FT.enrich_fights(totals, i.cards(), results)
 
