@@ -85,8 +85,9 @@ def typed_bouts(raw: DataFrame, formats: list[str] | None = STANDARD_FORMATS) ->
     rows after de-duplication is ambiguous and dropped as a whole.
     """
     others = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "METHOD")]
+    # Keys must be present (see type_rounds); repeats collapse map-side.
     raw = raw.select(strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), strip("METHOD").alias("METHOD"),
-                     *others).distinct()
+                     *others).filter(F.col("EVENT").isNotNull() & F.col("BOUT").isNotNull()).distinct()
     typed = raw.select(
         F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
         F.col("OUTCOME").alias("outcome_pair"), F.col("WEIGHTCLASS").alias("weightclass"),
@@ -153,8 +154,12 @@ def type_rounds(raw: DataFrame) -> DataFrame:
     keys = [strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), F.col("ROUND"),
             strip("FIGHTER").alias("FIGHTER")]
     texts = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "ROUND", "FIGHTER")]
-    # The repeat check is a partial aggregation, so copies collapse before the shuffle.
-    raw = raw.select(*keys, *texts).distinct()
+    # A row needs its keys to be attributed.  Stating this up front also
+    # matches the not-null filters the optimizer infers below outer joins,
+    # so every consumer shares one scan of the table.  The repeat check is a
+    # partial aggregation, so copies collapse before the shuffle.
+    keyed = F.col("EVENT").isNotNull() & F.col("BOUT").isNotNull() & F.col("FIGHTER").isNotNull()
+    raw = raw.select(*keys, *texts).filter(keyed).distinct()
     cols = [F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
             P.round_number("ROUND").alias("round"), F.col("FIGHTER").alias("fighter")]
     for m in ROUND_MEASURES:
