@@ -14,6 +14,7 @@ passes through the driver.  Small inputs are a single slice and a single job.
 
 from __future__ import annotations
 
+import math
 import os
 import sys
 import uuid
@@ -206,3 +207,17 @@ def rank_by_hash(df: DataFrame, key: list[str], seed: int, buckets: int = 4096)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("count").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("count")
     return ranked.join(offsets, "_b").withColumn("_rank", F.col("_off") + F.col("_in")).drop("_b", "_in", "_off")
+
+
+def random_holdout(df: DataFrame, key: list[str], share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Add ``split``: a seeded, shuffled holdout of exactly ``ceil(share * n)`` rows as ``'test'``.
+
+    Rows are ordered by a seeded hash of ``key`` (see :func:`rank_by_hash`),
+    so the split is reproducible for a seed and spread over the whole table;
+    one row per key is expected.
+    """
+    n = df.count()
+    cut = math.ceil(share * n - 1e-9)
+    ranked = rank_by_hash(df, key, seed)
+    split = F.when(F.col("_rank") < F.lit(cut), F.lit("test")).otherwise(F.lit("train"))
+    return ranked.withColumn("split", split).drop("_h", "_rank")

@@ -147,6 +147,12 @@ def hash_folds(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42)
                        (fold_column(k, seed) == 0).cast("int").alias("holdout"))
 
 
+def random_holdout(spark: SparkSession, source_dir: str, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """A seeded, shuffled holdout of a fifth of the rated bouts, as an alternative to time-ordered splits."""
+    bouts = elo_of(Inputs(spark, source_dir)).select("event", "bout", "date")
+    return R.random_holdout(bouts, ["event", "bout"], share, seed).select("event", "bout", "date", "split")
+
+
 def rebalance_corners(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
     """Swap corners on a seeded share of red wins so that labels balance without doubling rows."""
     rows = elo_of(Inputs(spark, source_dir)).select(

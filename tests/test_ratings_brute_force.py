@@ -91,3 +91,15 @@ def test_mirror_matchups_balance_labels(spark, data_root):
         assert (b.fighter_red, b.fighter_blue, b.outcome) == (blue, red, 1 - outcome)
         assert math.isclose(a.elo_direct_difference, er - eb, abs_tol=1e-6)
         assert math.isclose(a.elo_direct_difference + b.elo_direct_difference, 0.0, abs_tol=1e-9)
+
+
+def test_random_holdout_takes_an_exact_seeded_share(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    n = len(_bouts(src))
+    a = {(r.event, r.bout): r.split for r in ratings.random_holdout(spark, src).collect()}
+    b = {(r.event, r.bout): r.split for r in ratings.random_holdout(spark, src).collect()}
+    c = {(r.event, r.bout): r.split for r in ratings.random_holdout(spark, src, seed=7).collect()}
+    assert len(a) == n
+    assert sum(v == "test" for v in a.values()) == math.ceil(0.2 * n)
+    assert a == b
+    assert a != c and sum(v == "test" for v in c.values()) == math.ceil(0.2 * n)
