@@ -224,3 +224,14 @@ def test_extraction_never_fails_on_bad_pages(spark):
     assert [(r["position"], r["name"], r["fighter_url"]) for r in people] == [(0, "Ana Reed", "x/1"), (1, "Bo Lund", "x/2")]
     odds = X.odds_page_rows(pages).orderBy("position").collect()
     assert [(r["fighter"], r["line_id_1"], r["line_id_2"]) for r in odds] == [("Ana", 1, 2), ("Bo", None, None)]
+
+
+def test_select_features_leaves_out_identifiers_label_and_leaks(spark):
+    from ringside.operators.model import select_features
+
+    df = spark.createDataFrame(
+        [("e", "b", 0, 1.0, 2.0, -1.0, 1, 0, 3, 4, 0.5, "x", 1)],
+        "event string, bout string, orientation int, elo_red double, elo_blue double, "
+        "elo_direct_difference double, ko_tko_red int, submission_direct_difference int, wins_blue int, "
+        "bouts_red int, wl_percentage_red double, stance string, outcome int")
+    assert select_features(df) == ["elo_red", "elo_blue", "elo_direct_difference", "bouts_red"]
