@@ -103,3 +103,69 @@ def test_random_holdout_takes_an_exact_seeded_share(spark, data_root):
     assert sum(v == "test" for v in a.values()) == math.ceil(0.2 * n)
     assert a == b
     assert a != c and sum(v == "test" for v in c.values()) == math.ceil(0.2 * n)
+
+
+def _pearson(xs, ys):
+    n = len(xs)
+    mx, my = sum(xs) / n, sum(ys) / n
+    sxx = sum((x - mx) ** 2 for x in xs)
+    syy = sum((y - my) ** 2 for y in ys)
+    sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    return sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+
+
+def test_label_correlations_match_plain_pearson(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    rows, _ = fold(_bouts(src))
+    outcome = [float(r[5]) for r in rows]
+    feats = {"elo_direct_difference": [r[6] - r[7] for r in rows],
+             "bouts_direct_difference": [float(r[8] - r[9]) for r in rows],
+             "elo_red": [r[6] for r in rows], "elo_blue": [r[7] for r in rows]}
+    got = {r.feature: (r.n, r.r) for r in ratings.label_correlations(spark, src).collect()}
+    assert got.keys() == feats.keys()
+    for name, xs in feats.items():
+        want = _pearson(xs, outcome)
+        assert got[name][0] == len(rows)
+        assert (got[name][1] is None) == (want is None)
+        if want is not None:
+            assert math.isclose(got[name][1], want, abs_tol=1e-9)
+
+
+def test_hash_folds_keep_orientations_together_and_balance(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    first = ratings.hash_folds(spark, src).collect()
+    again = {(r.event, r.bout, r.orientation): r.fold for r in ratings.hash_folds(spark, src).collect()}
+    per_bout = {}
+    for r in first:
+        assert 0 <= r.fold < 5 and r.holdout == int(r.fold == 0)
+        assert again[(r.event, r.bout, r.orientation)] == r.fold
+        per_bout.setdefault((r.event, r.bout), set()).add(r.fold)
+    assert all(len(f) == 1 for f in per_bout.values())
+    n = len(per_bout)
+    assert n >= 1000
+    for k in range(5):
+        share = sum(1 for f in per_bout.values() if k in f) / n
+        assert 0.15 <= share <= 0.25
+
+
+def test_rebalance_corners_flips_the_stated_number_of_red_wins(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    rows, _ = fold(_bouts(src))
+    pos = sum(r[5] for r in rows)
+    m = pos / len(rows)
+    want_flips = math.floor((m - 0.5) * pos + 0.5) if m > 0.5 else 0  # halves round up
+    got = ratings.rebalance_corners(spark, src).collect()
+    assert len(got) == len(rows)
+    assert sum(r.flipped for r in got) == want_flips
+    before = {(r[0], r[1]): r for r in rows}
+    pairs_before = sorted(tuple(sorted((str(r[3]), str(r[4])))) for r in rows)
+    pairs_after = sorted(tuple(sorted((str(r.fighter_red), str(r.fighter_blue)))) for r in got)
+    assert pairs_before == pairs_after
+    for r in got:
+        b = before[(r.event, r.bout)]
+        if r.flipped:
+            assert b[5] == 1 and r.outcome == 0
+            assert (r.fighter_red, r.fighter_blue) == (b[4], b[3])
+            assert math.isclose(r.elo_red, b[7], abs_tol=1e-6) and math.isclose(r.elo_blue, b[6], abs_tol=1e-6)
+        else:
+            assert (r.fighter_red, r.fighter_blue, r.outcome) == (b[3], b[4], b[5])
