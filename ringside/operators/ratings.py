@@ -3,8 +3,10 @@
 Each bout couples two fighters' states, and one fighter can take part in a
 large share of all bouts, so the dependency chain is as long as that
 fighter's career: no window or grouping expresses it, and no exact method
-runs it in fewer sequential steps.  The bouts are therefore cut into time
-slices that never split a day.  Slice ``k`` is folded in one Python task
+runs it in fewer sequential steps.  The bouts are therefore sorted once by
+``(date, event, bout)`` with a distributed range sort and cut into runs of
+at most ``slice_rows`` bouts; a busy day or event is cut like any other run.
+Slice ``k`` is folded in one Python task
 (``cogroup().applyInPandas``) together with the current ratings of only the
 fighters it involves; the updated ratings are merged into the state table,
 which is written to the checkpoint folder before the next slice.  A slice is
@@ -86,20 +88,36 @@ def fold_slice(bouts: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     return out[cols]
 
 
-def _slices(bouts: DataFrame, slice_rows: int) -> list[tuple[object, object]]:
-    """Date ranges of at most ``slice_rows`` bouts (a single day may exceed it)."""
-    per_day = bouts.groupBy("date").count().orderBy("date").collect()  # one row per calendar day
-    ranges, lo, acc, prev = [], None, 0, None
-    for row in per_day:
-        if lo is not None and acc + row["count"] > slice_rows:
-            ranges.append((lo, prev))
-            lo, acc = None, 0
-        if lo is None:
-            lo = row["date"]
-        acc += row["count"]
-        prev = row["date"]
+def _id_ranges(ordered: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
+    """Consecutive ``_pos`` ranges of at most ``slice_rows`` bouts each.
+
+    ``_pos`` comes from ``monotonically_increasing_id`` after a global sort:
+    each partition holds consecutive ids from a base that grows with the
+    partition index.  Only one row per partition (base and count) reaches the
+    driver, so a day or an event holding a large share of all bouts is cut
+    like any other run of rows.
+    """
+    parts = (ordered.groupBy(F.shiftright("_pos", 33).alias("_p"))
+             .agg(F.min("_pos").alias("_lo"), F.count(F.lit(1)).alias("_n"))
+             .orderBy("_p").collect())
+    # No ids lie between partitions, so a range may span several of them
+    # and still holds exactly the rows counted for it.
+    ranges: list[tuple[int, int]] = []
+    lo, hi, acc = None, None, 0
+    for row in parts:
+        start, left = row["_lo"], row["_n"]
+        while left > 0:
+            take = min(left, slice_rows - acc)
+            if lo is None:
+                lo = start
+            hi = start + take - 1
+            acc += take
+            start, left = start + take, left - take
+            if acc == slice_rows:
+                ranges.append((lo, hi))
+                lo, acc = None, 0
     if lo is not None:
-        ranges.append((lo, prev))
+        ranges.append((lo, hi))
     return ranges
 
 
@@ -111,17 +129,22 @@ def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000) -> DataFrame:
     """
     spark = bouts.sparkSession
     bouts = bouts.select("event", "bout", "date", "fighter_red", "fighter_blue", "outcome")
-    ranges = _slices(bouts, slice_rows)
     empty_state = spark.createDataFrame([], STATE_SCHEMA)
-    if len(ranges) <= 1:
+    if bouts.count() <= slice_rows:
         out = bouts.groupBy(F.lit(0).alias("_k")).cogroup(empty_state.groupBy(F.lit(0).alias("_k"))) \
             .applyInPandas(fold_slice, HISTORY_SCHEMA)
         return out.filter(F.col("kind") == "bout").drop("kind")
 
     root = os.path.join(work_dir(spark), "elo", uuid.uuid4().hex)
+    # A distributed range sort fixes the fold order once; ids follow it.
+    ordered_path = os.path.join(root, "ordered")
+    (bouts.orderBy("date", "event", "bout").withColumn("_pos", F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(ordered_path))
+    ordered = spark.read.parquet(ordered_path)
+    ranges = _id_ranges(ordered, slice_rows)
     state = empty_state
     for k, (lo, hi) in enumerate(ranges):
-        part = bouts.filter(F.col("date").between(lo, hi))
+        part = ordered.filter(F.col("_pos").between(lo, hi)).drop("_pos")
         names = part.select(F.col("fighter_red").alias("fighter")).union(
             part.select(F.col("fighter_blue").alias("fighter"))).distinct()
         start = state.join(names, "fighter", "left_semi")

@@ -235,3 +235,23 @@ def test_select_features_leaves_out_identifiers_label_and_leaks(spark):
         "elo_direct_difference double, ko_tko_red int, submission_direct_difference int, wins_blue int, "
         "bouts_red int, wl_percentage_red double, stance string, outcome int")
     assert select_features(df) == ["elo_red", "elo_blue", "elo_direct_difference", "bouts_red"]
+
+
+def test_elo_slices_cut_a_busy_day(spark):
+    import random
+
+    rng = random.Random(5)
+    names = [f"f{k}" for k in range(9)]
+    rows = []
+    for n in range(240):
+        a, b = rng.sample(names, 2)
+        day = 0 if n < 120 else 1 + n // 40  # half of all bouts fall on the first day
+        rows.append((f"e{n // 60:02d}", f"{a} vs. {b} {n:03d}", D(2001, 1, 1) + dt.timedelta(days=day), a, b,
+                     rng.randint(0, 1)))
+    bouts = spark.createDataFrame(rows, "event string, bout string, date date, fighter_red string, "
+                                        "fighter_blue string, outcome int")
+    one = sorted(tuple(r) for r in R.elo_history(bouts).collect())
+    many = sorted(tuple(r) for r in R.elo_history(bouts, slice_rows=25).collect())
+    assert len(one) == len(many) == 240
+    for x, y in zip(one, many):
+        assert x[:6] == y[:6] and all(abs(p - q) < 1e-9 for p, q in zip(x[6:8], y[6:8])) and x[8:10] == y[8:10]
