@@ -42,4 +42,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.session.timeZone", "UTC")
+            # Fighter-bout and matchup stages are wide (over 100 columns);
+            # keep them inside whole-stage code generation.
+            .config("spark.sql.codegen.maxFields", "1000")
             .getOrCreate())
