@@ -44,3 +44,25 @@ def test_landing_in_runs_matches_batch_cleaning(spark, data_root):
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_any_raw_table_lands_once(spark, data_root):
+    from ringside.streaming.landing import land_table
+
+    src = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(src, "bout_results.parquet"))
+    work = tempfile.mkdtemp(prefix="ringside-landing-")
+    landing, stage, checkpoint = (os.path.join(work, d) for d in ("landing", "stage", "checkpoint"))
+    os.makedirs(landing)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "part-0.parquet"))
+    for extra in (None, table.slice(half)):
+        if extra is not None:
+            pq.write_table(extra, os.path.join(landing, "part-1.parquet"))
+        q = land_table(spark, "bout_results", landing, stage, checkpoint)
+        q.awaitTermination(300)
+        assert q.exception() is None
+    landed = landed_table(spark, "bout_results", stage)
+    want = standardize_columns(read_table(spark, src, "bout_results"))
+    assert landed.columns == want.columns
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
