@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.llm.bpe import build_codec
 from ringside.llm.quality import fit_quality
+from ringside.llm.token_counts import count_tokens, with_limit
 from ringside.llm.toxicity import fit_toxicity
 
 #: A document is called good, or toxic, from this probability on.
@@ -37,3 +41,15 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents")
     model = fit_toxicity(docs, table(spark, source_dir, "labels").where(_fold(4) != 2))
     return _decided(model.score(docs), _fold(4) == 2)
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of each whole document, and whether it outgrows a context of 4,096 tokens."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_limit(count_tokens(table(spark, source_dir, "documents"), model), 4096)
+
+
+def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them, proving the round trip."""
+    docs = table(spark, source_dir, "documents")
+    return build_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).digest(docs)
