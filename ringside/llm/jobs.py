@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.llm.bpe import build_codec
+from ringside.llm.mixing import mix_table
 from ringside.llm.quality import fit_quality
 from ringside.llm.token_counts import count_tokens, with_limit
 from ringside.llm.toxicity import fit_toxicity
@@ -53,3 +54,13 @@ def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them, proving the round trip."""
     docs = table(spark, source_dir, "documents")
     return build_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).digest(docs)
+
+
+def weights_in_turn() -> Column:
+    """Sources weigh 5, 2 and 1 in turn, in the order of their names."""
+    return F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("place") % 3 + 1).cast("int"))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of each document, sources weighing 5, 2, 1 in turn."""
+    return mix_table(table(spark, source_dir, "documents"), weights_in_turn()).withColumnRenamed("id", "doc_id")
