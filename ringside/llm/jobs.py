@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringside.llm.bpe import build_codec
 from ringside.llm.mixing import mix_table
 from ringside.llm.quality import fit_quality
+from ringside.llm.shards import assign_shards
 from ringside.llm.token_counts import count_tokens, with_limit
 from ringside.llm.toxicity import fit_toxicity
 
@@ -64,3 +65,10 @@ def weights_in_turn() -> Column:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of each document, sources weighing 5, 2, 1 in turn."""
     return mix_table(table(spark, source_dir, "documents"), weights_in_turn()).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty shards of near-equal bytes over all documents, with each document's slot in its shard."""
+    shards = assign_shards(table(spark, source_dir, "documents"), 40)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
