@@ -12,6 +12,7 @@ from ringside.llm.mixing import mix_table
 from ringside.llm.quality import fit_quality
 from ringside.llm.shards import assign_shards
 from ringside.llm.token_counts import count_tokens, with_limit
+from ringside.llm.topk import top_k
 from ringside.llm.toxicity import fit_toxicity
 
 #: A document is called good, or toxic, from this probability on.
@@ -72,3 +73,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     shards = assign_shards(table(spark, source_dir, "documents"), 40)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors by inner product of every fiftieth vector, searched exactly among all."""
+    return top_k(table(spark, source_dir, "embeddings"), F.col("id") % 50 == 0)
