@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; a longer text makes a chunk of its own.
 CHUNK_BYTES = 8 << 20
@@ -35,8 +36,9 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list]],
     so their names can't clash.
     """
     slim = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    id_type = slim.schema["_id"].dataType.simpleString()
-    names = [f.strip().split(" ")[0].strip("`") for f in fields.split(",")]
+    made_fields = StructType.fromDDL(fields)
+    schema = StructType([slim.schema["_id"], *made_fields])
+    names = made_fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start()
@@ -46,7 +48,12 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list]],
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in apply(texts.slice(at, n))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), *made], names=["_id", *names])
 
-    return slim.mapInArrow(run, f"_id {id_type}, {fields}").withColumnRenamed("_id", id_col)
+    return slim.mapInArrow(run, schema).withColumnRenamed("_id", id_col)
+
+
+def rows_as_ids(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``row, text`` with the whole row as one column, to serve as the id where rows are filtered by what their text gives."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
 
 
 def words(texts: pa.Array, sep: str = " ") -> tuple[np.ndarray, pa.Array, np.ndarray]:

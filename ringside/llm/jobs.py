@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringside.llm.bpe import build_codec
 from ringside.llm.mixing import mix_table
+from ringside.llm.near_duplicates import near_duplicates
 from ringside.llm.quality import fit_quality
 from ringside.llm.shards import assign_shards
 from ringside.llm.token_counts import count_tokens, with_limit
@@ -78,3 +79,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors by inner product of every fiftieth vector, searched exactly among all."""
     return top_k(table(spark, source_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to, named by its smallest id."""
+    return near_duplicates(table(spark, source_dir, "documents"))
