@@ -166,7 +166,7 @@ def frequent_words(docs: DataFrame, count: int, *, id_col: str = "doc_id", text_
 
     top = (slim.mapInArrow(tally, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(count))
-    return [r.word for r in top.collect()]
+    return top.select("word").toArrow()["word"].to_pylist()
 
 
 def _share(spark: SparkSession, flat: np.ndarray) -> str:
@@ -194,6 +194,7 @@ class Codec:
         inside = {w: w if w[0] == "\n" else " " + w for w in frequent if not _odd(w)}
         merger.learn(list(inside.values()))
         entries = {w.encode(): merger.encode(text) for w, text in inside.items()}
+        del merger, inside
         self.lexicon = _share(spark, compile_lexicon(entries))
         self.vocabulary = spark.sparkContext.broadcast(vocabulary)  # one vocabulary, whatever the data
 

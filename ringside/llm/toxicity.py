@@ -115,13 +115,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
         def features(texts: pa.Array) -> list:
             owner, at = _coordinates(texts)
             once = np.unique((owner.astype(np.int64) << BITS) | at)
-            ends = np.searchsorted(once >> BITS, np.arange(1, len(texts) + 1))
-            each = np.split((once & ((1 << BITS) - 1)).astype(np.int32), ends[:-1])
-            return [pa.array([x[:max_features].tobytes() for x in each], pa.binary())]
+            starts = np.searchsorted(once >> BITS, np.arange(len(texts) + 1))
+            size = np.minimum(np.diff(starts), max_features)
+            kept = np.arange(len(once)) - np.repeat(starts[:-1], np.diff(starts)) < max_features
+            return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()),
+                                             pa.array((once[kept] & ((1 << BITS) - 1)).astype(np.int32)))]
 
         return features
 
     tagged = sample.select(F.struct("label", "id").alias("key"), "text")
-    rows = map_texts(tagged, start, "at binary", id_col="key").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r.key.id).encode()), str(r.key.id), r.at))
-    return ftrl([(int(r.key.label > 0), np.frombuffer(r.at, np.int32)) for r in rows])
+    # Arrow buffers hold the whole sample; each example is a view of them.
+    rows = map_texts(tagged, start, "at array<int>", id_col="key").toArrow().combine_chunks()
+    keys = rows["key"].to_pylist()
+    at = rows["at"].combine_chunks() if keys else pa.array([], pa.list_(pa.int32()))
+    at = at.chunk(0) if isinstance(at, pa.ChunkedArray) else at
+    values, ends = at.values.to_numpy(), at.offsets.to_numpy()
+    order = sorted(range(len(keys)), key=lambda i: (zlib.crc32(str(keys[i]["id"]).encode()), str(keys[i]["id"]), i))
+    return ftrl([(int(keys[i]["label"] > 0), values[ends[i]:ends[i + 1]]) for i in order])
