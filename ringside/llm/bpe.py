@@ -32,7 +32,7 @@ from ringside.session import work_dir
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words merged by a worker that it remembers; beyond it the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def _byte_letters() -> dict[str, int]:

@@ -25,7 +25,7 @@ MARK = "▁"
 #: A space after a character other than a space or its mark, and not at the end: the text may be cut here.
 _SAFE = re.compile(f"(?<=[^ {MARK}]) (?!\\Z)")
 #: Lengths of distinct pieces remembered by a worker; beyond it the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def safe_to_cut(model: sentencepiece.SentencePieceProcessor) -> bool:
@@ -38,7 +38,7 @@ def safe_to_cut(model: sentencepiece.SentencePieceProcessor) -> bool:
 
 
 def count_tokens(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text",
-                 chunk_bytes: int = 8 << 20) -> DataFrame:
+                 chunk_bytes: int = 2 << 20) -> DataFrame:
     """``id_col, n_bytes, n_tokens`` for every row, as the SentencePiece model encodes the whole text.
 
     No begin, end or other special token is added, and their strings inside a
