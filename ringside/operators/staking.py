@@ -17,9 +17,6 @@ from ringside.functions.text import strip
 
 SCORE_KEY = ["event", "bout", "fighter_red"]
 
-# Largest staking-plan table expanded into literal rows rather than joined.
-MAX_PLANS = 10_000
-
 
 def symmetrize(scores: DataFrame) -> DataFrame:
     """Add ``p = (prediction + 1 - mirror prediction) / 2`` and ``winner`` (1 if p > 0.5).
@@ -60,18 +57,8 @@ def price_edges(priced: DataFrame, prob: str = "prediction") -> DataFrame:
 
 
 def with_plans(df: DataFrame, plans: DataFrame) -> DataFrame:
-    """Repeat every row once per staking plan.
-
-    The plan table is a small, fixed configuration; its size is checked and
-    it is expanded as literal rows, so no join or shuffle is involved.
-    """
-    rows = plans.limit(MAX_PLANS + 1).collect()
-    if len(rows) > MAX_PLANS:
-        raise ValueError(f"more than {MAX_PLANS} staking plans")
-    if not rows:
-        return df.limit(0).select("*", *[F.lit(None).cast(t).alias(c) for c, t in plans.dtypes])
-    lit_rows = [F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in plans.dtypes]) for r in rows]
-    return df.select("*", F.inline(F.array(*lit_rows)))
+    """Repeat every row once per staking plan: the product is the result asked for."""
+    return df.crossJoin(plans)
 
 
 def select_bets(edges: DataFrame, prob: str = "p") -> DataFrame:
@@ -167,24 +154,31 @@ def period_returns(curve: DataFrame) -> DataFrame:
     return curve.withColumn("ret", F.try_divide(F.col("bankroll"), F.lag("bankroll").over(w)) - 1)
 
 
-def return_stats(returns: DataFrame, openings: DataFrame) -> DataFrame:
-    """Final bankroll, ROI, mean return in percent, population deviation and Sharpe ratio."""
+def return_stats(returns: DataFrame, plans: DataFrame) -> DataFrame:
+    """Final bankroll, ROI, mean return in percent, population deviation and Sharpe ratio of every plan.
+
+    A plan that ends before the first scored date has no curve; its figures are null.
+    """
     g = returns.groupBy("plan_id").agg(
         F.max_by("bankroll", "date").alias("final_bankroll"),
         (F.avg("ret") * 100).alias("mean_return_pct"), F.stddev_pop("ret").alias("return_stdev"),
         F.avg("ret").alias("_mean"))
-    g = g.join(openings.select("plan_id", F.col("bankroll").alias("_b0")), "plan_id")
+    g = plans.select("plan_id", F.col("bankroll").alias("_b0")).join(g, "plan_id", "left")
     sharpe = F.when(F.col("return_stdev") == 0, F.lit(0.0)).otherwise(F.col("_mean") / F.col("return_stdev"))
     return g.select("plan_id", "final_bankroll", (F.col("final_bankroll") / F.col("_b0") - 1).alias("roi"),
                     "mean_return_pct", "return_stdev", sharpe.alias("sharpe"))
 
 
-def bet_tallies(settled: DataFrame) -> DataFrame:
-    """Wins, losses, declined quoted rows, win/loss ratio, hit rate and share placed."""
+def bet_tallies(settled: DataFrame, plans: DataFrame) -> DataFrame:
+    """Wins, losses, declined quoted rows, win/loss ratio, hit rate and share placed of every plan.
+
+    A plan without rows counts 0 and has null ratios.
+    """
     quoted = F.col("odds_red").isNotNull() | F.col("odds_blue").isNotNull()
     g = settled.groupBy("plan_id").agg(
         F.count_if(F.col("won") == 1).alias("wins"), F.count_if(F.col("won") == 0).alias("losses"),
         F.count_if(quoted & F.col("side").isNull()).alias("not_placed"), F.count_if(quoted).alias("_quoted"))
+    g = plans.select("plan_id").join(g, "plan_id", "left").fillna(0, ["wins", "losses", "not_placed", "_quoted"])
     placed = F.col("wins") + F.col("losses")
     return g.select("plan_id", "wins", "losses", "not_placed",
                     F.try_divide(F.col("wins").cast("double"), F.col("losses").cast("double")).alias("win_loss_ratio"),

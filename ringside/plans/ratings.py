@@ -142,14 +142,15 @@ def fold_column(k: int = 5, seed: int = 42):
 
 def hash_folds(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five seeded folds per bout, shared by both orientations; fold 0 is the holdout."""
-    rows = mirrored(elo_of(Inputs(spark, source_dir)))
+    bouts = Inputs(spark, source_dir).rated_bouts()
+    rows = bouts.select("event", "bout", F.explode(F.array(F.lit(0), F.lit(1))).alias("orientation"))
     return rows.select("event", "bout", "orientation", fold_column(k, seed).alias("fold"),
                        (fold_column(k, seed) == 0).cast("int").alias("holdout"))
 
 
 def random_holdout(spark: SparkSession, source_dir: str, share: float = 0.2, seed: int = 42) -> DataFrame:
     """A seeded, shuffled holdout of a fifth of the rated bouts, as an alternative to time-ordered splits."""
-    bouts = elo_of(Inputs(spark, source_dir)).select("event", "bout", "date")
+    bouts = Inputs(spark, source_dir).rated_bouts().select("event", "bout", "date")
     return R.random_holdout(bouts, ["event", "bout"], share, seed).select("event", "bout", "date", "split")
 
 

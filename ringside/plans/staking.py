@@ -97,8 +97,8 @@ def bankroll_by_bet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bet_tallies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wins, losses and declined quoted bouts per plan with hit rate and share placed."""
-    settled = S.settle(bets_of(Inputs(spark, source_dir))).filter(S.within_end())
-    return S.bet_tallies(settled)
+    i = Inputs(spark, source_dir)
+    return S.bet_tallies(S.settle(bets_of(i)).filter(S.within_end()), i.raw("staking_plans"))
 
 
 def card_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,11 +205,11 @@ BET_TALLIES_SQL = f"""WITH {_BETS}
         COUNT(*) FILTER (WHERE (odds_red IS NOT NULL OR odds_blue IS NOT NULL) AND side IS NULL) AS not_placed,
         COUNT(*) FILTER (WHERE odds_red IS NOT NULL OR odds_blue IS NOT NULL) AS quoted
         FROM ledger WHERE end_date IS NULL OR date <= end_date GROUP BY plan_id)
-SELECT plan_id, wins, losses, not_placed,
-       CASE WHEN losses = 0 THEN NULL ELSE wins / losses END AS win_loss_ratio,
-       CASE WHEN wins + losses = 0 THEN NULL ELSE wins / (wins + losses) END AS hit_rate,
-       CASE WHEN quoted = 0 THEN NULL ELSE (wins + losses) / quoted END AS placed_share
-FROM t"""
+SELECT plan_id, COALESCE(wins, 0) AS wins, COALESCE(losses, 0) AS losses, COALESCE(not_placed, 0) AS not_placed,
+       CASE WHEN losses > 0 THEN wins / losses END AS win_loss_ratio,
+       CASE WHEN wins + losses > 0 THEN wins / (wins + losses) END AS hit_rate,
+       CASE WHEN quoted > 0 THEN (wins + losses) / quoted END AS placed_share
+FROM staking_plans LEFT JOIN t USING (plan_id)"""
 
 BACKTEST_BY_DATE_SQL = f"""WITH {_BETS},
 periods AS (SELECT pl.plan_id, pl.bankroll, d.date FROM (SELECT DISTINCT date FROM model_scores) d, staking_plans pl
@@ -263,10 +263,13 @@ SELECT plan_id, date, bankroll,
 FROM bt WINDOW w AS (PARTITION BY plan_id ORDER BY date)"""
 
 RETURN_STATS_SQL = f"""WITH pr AS ({PERIOD_RETURNS_SQL})
-SELECT plan_id, arg_max(bankroll, date) AS final_bankroll, arg_max(bankroll, date) / arg_min(bankroll, date) - 1 AS roi,
-       100 * AVG(ret) AS mean_return_pct, stddev_pop(ret) AS return_stdev,
-       CASE WHEN stddev_pop(ret) = 0 THEN 0 ELSE AVG(ret) / stddev_pop(ret) END AS sharpe
-FROM pr GROUP BY plan_id"""
+, g AS (SELECT plan_id, arg_max(bankroll, date) AS final_bankroll,
+              arg_max(bankroll, date) / arg_min(bankroll, date) - 1 AS roi,
+              100 * AVG(ret) AS mean_return_pct, stddev_pop(ret) AS return_stdev,
+              CASE WHEN stddev_pop(ret) = 0 THEN 0 ELSE AVG(ret) / stddev_pop(ret) END AS sharpe
+       FROM pr GROUP BY plan_id)
+SELECT plan_id, final_bankroll, roi, mean_return_pct, return_stdev, sharpe
+FROM staking_plans LEFT JOIN g USING (plan_id)"""
 
 BANKROLL_BY_BET_SQL = f"""WITH {_BETS},
 placed AS (SELECT plan_id, plan_bankroll, date, event, bout, fighter_red, r FROM ledger

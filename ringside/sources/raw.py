@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringside.functions.text import standardize_name
@@ -73,14 +74,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV scan.  Cells stay text; ``escape='"'`` keeps ``5' 11"`` intact."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(path)
-    if "_c0" in df.columns:  # unnamed index column written by pandas
-        df = df.drop("_c0")
-    return df
+    """Headered CSV scan.  Cells stay text; ``escape='"'`` keeps ``5' 11"`` intact.
+
+    With a schema, columns are picked by name and cast, whatever their order
+    in the file; columns it doesn't name are left out, and those the file
+    lacks are null.
+    """
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    if schema is None:
+        return df.drop("_c0")  # the unnamed index column that pandas writes
+    return df.select(*((F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema))
 
 
 def read_career_records_json(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
