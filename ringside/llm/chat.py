@@ -71,9 +71,11 @@ def best_paths(messages: DataFrame) -> DataFrame:
         last = jumps[-1]
         above = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
                             F.col("score").alias("more"), F.col("depth").alias("further"))
-        jumps.append(last.join(above, ["tree", "up"], "left").select(
+        # Messages that have reached their root are done; only the others are joined.
+        further = last.where("up is not null").join(above, ["tree", "up"], "left").select(
             "tree", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")).checkpoint())
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))
+        jumps.append(last.where("up is null").unionByName(further).checkpoint())
     ends = jumps[-1].where("up is null").join(leaves, ["tree", "id"])
     best = ends.groupBy("tree").agg(F.max(F.struct("score", "depth", (-F.col("id")).alias("leaf"))).alias("b"))
     path = best.select("tree", (-F.col("b.leaf")).alias("id"), F.col("b.depth").alias("at"))
