@@ -13,14 +13,16 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; a longer text makes a chunk of its own.
 CHUNK_BYTES = 2 << 20
+#: What every text counts for beside its bytes, as an operator also holds fixed-size figures of each.
+TEXT_BYTES = 1 << 10
 
 
 def byte_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """``(start, length)`` of consecutive runs of texts that hold about ``chunk_bytes`` each."""
     if not len(texts):
         return
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + TEXT_BYTES
+    chunk = (np.cumsum(sizes) - sizes) // chunk_bytes
     starts = np.flatnonzero(np.diff(chunk, prepend=-1))
     for a, b in zip(starts, [*starts[1:], len(texts)]):
         yield int(a), int(b - a)
