@@ -49,6 +49,8 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list]],
             for at, n in byte_chunks(texts, chunk_bytes):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in apply(texts.slice(at, n))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), *made], names=["_id", *names])
+        # Workers outlive their tasks; idle ones should not hold memory that the JVM beside them needs.
+        pa.default_memory_pool().release_unused()
 
     return slim.mapInArrow(run, schema).withColumnRenamed("_id", id_col)
 

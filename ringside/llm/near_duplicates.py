@@ -16,6 +16,7 @@ that work stays in proportion to the rows whatever the groups' sizes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -113,22 +114,14 @@ def _sign() -> Callable[[pa.Array], list]:
         size = np.bincount(owner, minlength=len(texts))
         ends = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))])
         keys = [hashlib.md5(t.as_py()).digest() for t in texts.cast(pa.binary())]
+        short = (cell >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return [pa.array(keys, pa.binary()), size.astype(np.int64),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(band[size > 0].ravel().view(np.int64)))]
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(band[size > 0].ravel().view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(short))]
 
     return sign
 
 
-def _shingle_sets() -> Callable[[pa.Array], list]:
-    def sets(texts: pa.Array) -> list:
-        owner, cell = cells(texts)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                         pa.array((cell >> np.uint64(32)).astype(np.uint32).view(np.int32)))]
-
-    return sets
-
-
 def candidates(texts: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of ``id, size, bands`` that share a band and may be similar enough by size."""
     following = F.expr(f"transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % {BANDS}] as other))")
@@ -181,14 +174,16 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "
     others.  A document without a link is its own group.  Null texts count as
     empty, and empty texts are equal.
     """
-    work_dir(docs.sparkSession)
-    signed = map_texts(docs, _sign, "same binary, size long, bands array<long>", id_col=id_col,
-                       text_col=text_col).withColumnRenamed(id_col, "id").checkpoint()
+    spark = docs.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/signatures-{uuid.uuid4().hex}"
+    # The shingles are stored with the signatures, so that texts are read once and never shuffled.
+    made = map_texts(docs, _sign, "same binary, size long, bands array<long>, cells array<int>", id_col=id_col,
+                     text_col=text_col).withColumnRenamed(id_col, "id")
+    made.write.parquet(path)
+    signed = spark.read.schema(made.schema).parquet(path)
     texts = signed.groupBy("same", "size", "bands").agg(F.min("id").alias("id"))
     pairs = candidates(texts.select("id", "size", "bands")).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id", "left_semi")
-    sets = map_texts(slim, _shingle_sets, "cells array<int>", id_col="id").checkpoint()
+    sets = signed.select("id", "cells")
     common = F.size(F.array_intersect("a_cells", "b_cells"))
     edges = (pairs.join(sets.select(F.col("id").alias("a"), F.col("cells").alias("a_cells")), "a")
              .join(sets.select(F.col("id").alias("b"), F.col("cells").alias("b_cells")), "b")
