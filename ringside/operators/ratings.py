@@ -11,7 +11,7 @@ Slice ``k`` is folded in one Python task
 fighters it involves; the updated ratings are merged into the state table,
 which is written to the checkpoint folder before the next slice.  A slice is
 bounded by ``slice_rows``, the state by the number of fighters; neither
-passes through the driver.  Small inputs are a single slice and a single job.
+passes through the driver.
 """
 
 from __future__ import annotations
@@ -130,11 +130,6 @@ def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000) -> DataFrame:
     spark = bouts.sparkSession
     bouts = bouts.select("event", "bout", "date", "fighter_red", "fighter_blue", "outcome")
     empty_state = spark.createDataFrame([], STATE_SCHEMA)
-    if bouts.count() <= slice_rows:
-        out = bouts.groupBy(F.lit(0).alias("_k")).cogroup(empty_state.groupBy(F.lit(0).alias("_k"))) \
-            .applyInPandas(fold_slice, HISTORY_SCHEMA)
-        return out.filter(F.col("kind") == "bout").drop("kind")
-
     root = os.path.join(work_dir(spark), "elo", uuid.uuid4().hex)
     # A distributed range sort fixes the fold order once; ids follow it.
     ordered_path = os.path.join(root, "ordered")
@@ -152,12 +147,15 @@ def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000) -> DataFrame:
             .applyInPandas(fold_slice, HISTORY_SCHEMA)
         out.write.mode("overwrite").parquet(os.path.join(root, f"slice={k}"))
         done = spark.read.parquet(os.path.join(root, f"slice={k}"))
+        if k == len(ranges) - 1:
+            break
         updated = done.filter(F.col("kind") == "state").select(
             F.col("fighter_red").alias("fighter"), F.col("elo_red").alias("elo"), F.col("bouts_red").alias("bouts"))
         merged = state.join(updated.select("fighter"), "fighter", "left_anti").unionByName(updated)
         merged.write.mode("overwrite").parquet(os.path.join(root, f"state={k}"))
         state = spark.read.parquet(os.path.join(root, f"state={k}"))
-    hist = spark.read.parquet(*[os.path.join(root, f"slice={k}") for k in range(len(ranges))])
+    slices = [os.path.join(root, f"slice={k}") for k in range(len(ranges))]
+    hist = spark.read.parquet(*slices) if slices else spark.createDataFrame([], HISTORY_SCHEMA)
     return hist.filter(F.col("kind") == "bout").drop("kind")
 
 

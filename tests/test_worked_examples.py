@@ -185,8 +185,10 @@ def test_ledger_worked_example(spark):
     assert stats["mean_return_pct"] == pytest.approx(2.638889, abs=1e-6)
     assert stats["return_stdev"] == pytest.approx(0.052741, abs=1e-6)
     assert stats["sharpe"] == pytest.approx(0.500347, abs=1e-6)
-    tallies = S.bet_tallies(settled).first()
+    idle = plans.withColumn("plan_id", F.lit(2).cast("long"))  # a plan without any bout still has its row
+    tallies, none = S.bet_tallies(settled, plans.unionByName(idle)).orderBy("plan_id").collect()
     assert (tallies["wins"], tallies["losses"], tallies["not_placed"]) == (2, 1, 1)
+    assert tuple(none) == (2, 0, 0, 0, None, None, None)
     card = S.card_summary(settled.withColumn("event", F.lit("card"))).first()
     assert card["stake"] == pytest.approx(308.333333, abs=1e-6)
     assert card["expected_return"] == pytest.approx(364.791667, abs=1e-6)
