@@ -8,9 +8,11 @@ documents agree on a coordinate with the probability of their weighted Jaccard
 similarity, at a cost that hardly grows with the number of coordinates.
 
 Documents that agree on a whole band of coordinates are compared exactly.
-Exact copies count as one text from the start, and within a band a text meets
-the band's most connected text and a few neighbours rather than everyone, so
-that work stays in proportion to the rows whatever the groups' sizes.
+Exact copies count as one text from the start, and within a band a text first
+meets the band's most connected text and a few neighbours.  That joins most
+groups, however large.  Where a band still holds several groups, an exact
+prefix filter finds every similar pair between them: two similar texts share
+one of their rarest shingles, which boilerplate common to many texts is not.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
 #: Darts thrown per coordinate at first; texts with an empty coordinate throw twice as many.
 DARTS = 6
-#: Neighbours a text is compared with in each band, and the texts of a band that are put in order together.
+#: Neighbours a text is first compared with in each band, and the texts of a band that are put in order together.
 NEIGHBOURS, TOGETHER = 3, 1000
+#: Hashes of ids by which texts that need no exact comparison are left out early.
+PLACES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,12 +126,16 @@ def _sign() -> Callable[[pa.Array], list]:
     return sign
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ``id, size, bands`` that share a band and may be similar enough by size."""
+def crowded(texts: DataFrame) -> DataFrame:
+    """``id, size, band, other, texts``: the bands of each text that others share, with the number of their texts."""
     following = F.expr(f"transform(bands, (b, i) -> struct(b as band, bands[(i + 1) % {BANDS}] as other))")
     members = texts.select("id", "size", F.explode(following).alias("m")).select("id", "size", "m.band", "m.other")
     shared = members.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
-    live = members.join(shared, "band").checkpoint()
+    return members.join(shared, "band")
+
+
+def candidates(live: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` that join most groups: texts of a band with its hub and their neighbours, if near enough in size."""
     known = live.groupBy("id").agg(F.sum("texts").alias("known"))
     hubs = (live.join(known, "id").groupBy("band").agg(F.max(F.struct("known", "id", "size")).alias("hub"))
             .select("band", F.col("hub.id").alias("to"), F.col("hub.size").alias("to_size")))
@@ -143,6 +151,51 @@ def candidates(texts: DataFrame) -> DataFrame:
             .select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct())
 
 
+def cells_of(sets: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``id, cells`` of at least the texts named in a column of ``ids``.
+
+    Most others stay behind before any shuffle: a table of bounded size, which
+    every task can hold, has the hashes of the wanted ids.
+    """
+    wanted = ids.select(F.pmod(F.xxhash64(column), F.lit(PLACES)).alias("place")).distinct()
+    return (sets.withColumn("place", F.pmod(F.xxhash64("id"), F.lit(PLACES)))
+            .join(F.broadcast(wanted), "place", "left_semi").select("id", "cells"))
+
+
+def between_groups(live: DataFrame, linked: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b, a_root, b_root`` of texts in different groups that may be similar, from bands that hold several groups.
+
+    With cells in one order for all texts, the first cell that two texts share
+    leaves room for their whole overlap behind it in both.  Rare cells come
+    first, so only those have to be joined.  No similar pair is missed.
+    """
+    placed = live.join(linked, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # Smaller bands have had all their pairs compared.
+    mixed = (placed.where(F.col("texts") > NEIGHBOURS + 1).groupBy("band")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band"))
+    apart = placed.join(mixed, "band").select("id", "size", "root").distinct().checkpoint()
+    held = apart.join(cells_of(sets, apart, "id"), "id").checkpoint()
+    cell = held.select("id", F.explode("cells").alias("cell"))
+    spread = cell.groupBy("cell").agg(F.count("*").alias("n"))
+    rare_first = F.sort_array(F.collect_list(F.struct("n", "cell")))
+    # What is left from a cell on must hold the overlap with the shortest text that can be similar.
+    enough = F.expr(f"slice(c, 1, cast(size - ceil({similarity}D * size) + 1 as int))")
+    first = (cell.join(spread, "cell").groupBy("id").agg(rare_first.alias("c")).join(apart, "id")
+             .select("id", "size", "root", F.posexplode(enough)).where("col.n > 1")
+             .select("id", "root", "size", (F.col("size") - F.col("pos")).alias("rest"), "col.cell").checkpoint())
+    # Texts of one group needn't meet: of each cell's largest group, only the others' pairs with it count.
+    groups = first.groupBy("cell", "root").agg(F.count("*").alias("n")).groupBy("cell")
+    main = groups.agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("groups")).where("groups > 1")
+    met = first.join(main.select("cell", F.col("m.root").alias("main")), "cell")
+    x, y = met.where("root <> main").alias("x"), met.alias("y")
+    room = F.least("x.rest", "y.rest")
+    return (x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.root") != F.col("y.root"))
+                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                   & (room >= similarity * (F.col("x.size") + F.col("y.size") - room)))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.root").alias("a_root"),
+                    F.col("y.root").alias("b_root")).distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id, root`` for every end of the edges ``a, b``: the smallest id it is connected with.
 
@@ -182,14 +235,20 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "
     made.write.parquet(path)
     signed = spark.read.schema(made.schema).parquet(path)
     texts = signed.groupBy("same", "size", "bands").agg(F.min("id").alias("id"))
-    pairs = candidates(texts.select("id", "size", "bands")).checkpoint()
+    live = crowded(texts.select("id", "size", "bands")).checkpoint()
     sets = signed.select("id", "cells")
     common = F.size(F.array_intersect("a_cells", "b_cells"))
-    edges = (pairs.join(sets.select(F.col("id").alias("a"), F.col("cells").alias("a_cells")), "a")
-             .join(sets.select(F.col("id").alias("b"), F.col("cells").alias("b_cells")), "b")
-             .where(common >= similarity * (F.size("a_cells") + F.size("b_cells") - common)).select("a", "b"))
-    linked = components(edges)
-    roots = texts.select("same", "id").join(linked, "id", "left").select("same", F.coalesce("root", "id").alias("group_id"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(cells_of(sets, pairs, "a").toDF("a", "a_cells"), "a")
+                .join(cells_of(sets, pairs, "b").toDF("b", "b_cells"), "b")
+                .where(common >= similarity * (F.size("a_cells") + F.size("b_cells") - common)))
+
+    linked = components(alike(candidates(live).checkpoint()).select("a", "b"))
+    rest = alike(between_groups(live, linked, sets, similarity).checkpoint())
+    joined = components(rest.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    roots = (texts.select("same", "id").join(linked, "id", "left").select("same", F.coalesce("root", "id").alias("id"))
+             .join(joined, "id", "left").select("same", F.coalesce("root", "id").alias("group_id")))
     return signed.select("id", "same").join(roots, "same").select(F.col("id").alias(id_col), "group_id")
 
 

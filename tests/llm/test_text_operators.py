@@ -116,6 +116,20 @@ def test_near_duplicates_equal_a_brute_force_closure(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_are_found_among_texts_on_one_template(spark):
+    rng = np.random.default_rng(7)
+    # Made-up texts: all share 262 words and are alike at 0.77; two and two share 14 more words and are alike at 0.83.
+    template, texts = words_of(rng, 262), []
+    for i in range(400):
+        pair = [f"p{i}x{k}" for k in range(14)]
+        texts += [" ".join(template + pair + [f"o{i}x{side}x{k}" for k in range(24)]) for side in "ab"]
+    bags = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts[:3])]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    assert alike(bags[0], bags[1]) > 0.8 > alike(bags[0], bags[2]) > 0.75
+    found = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rng = np.random.default_rng(3)
     texts = ["x" * int(n) for n in rng.integers(0, 900, 3000)] + ["hot copy " * 20] * 1500 + [None]
