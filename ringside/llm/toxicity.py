@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,14 +99,14 @@ def ftrl(examples: list[tuple[int, np.ndarray]], *, alpha: float = 1.0, beta: fl
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", id_col: str = "doc_id",
-                 text_col: str = "text", max_rows: int = 12_000, max_features: int = 4_096) -> ToxicityModel:
+                 text_col: str = "text", max_rows: int = 12_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     Online learning sees one example after another, so the sample trains on
-    the driver; of each document at most ``max_features`` coordinates travel
-    there, the smallest by hash, so that its memory is bounded whatever the
-    texts' lengths.  Scores use every word.  Without labelled rows every text
-    scores 0.5.
+    the driver.  Coordinates of a single document stay behind: each epoch moves
+    them by less than 1, so three never pass ``l1`` and their weight is zero
+    throughout.  The model equals one trained on whole texts.  Without labelled
+    rows every text scores 0.5.
     """
     work_dir(docs.sparkSession)
     sample = sample_labelled(docs, labels, label_col, max_rows, id_col=id_col, text_col=text_col)
@@ -116,16 +116,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
             owner, at = _coordinates(texts)
             once = np.unique((owner.astype(np.int64) << BITS) | at)
             starts = np.searchsorted(once >> BITS, np.arange(len(texts) + 1))
-            size = np.minimum(np.diff(starts), max_features)
-            kept = np.arange(len(once)) - np.repeat(starts[:-1], np.diff(starts)) < max_features
-            return [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()),
-                                             pa.array((once[kept] & ((1 << BITS) - 1)).astype(np.int32)))]
+            return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
+                                             pa.array((once & ((1 << BITS) - 1)).astype(np.int32)))]
 
         return features
 
     tagged = sample.select(F.struct("label", "id").alias("key"), "text")
+    made = map_texts(tagged, start, "at array<int>", id_col="key").checkpoint()
+    counts = made.select(F.explode("at").alias("at")).groupBy("at").count()
+    common = np.zeros(1 << BITS, bool)
+    common[counts.where("count > 1").select("at").toArrow()["at"].to_numpy()] = True
+
+    def keep_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(1)
+            flat, offsets = at.flatten().to_numpy(), at.offsets.to_numpy()
+            kept = common[flat]
+            ends = np.append(0, np.cumsum(kept))[offsets - offsets[0]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(flat[kept]))], names=["key", "at"])
+
     # Arrow buffers hold the whole sample; each example is a view of them.
-    rows = map_texts(tagged, start, "at array<int>", id_col="key").toArrow().combine_chunks()
+    rows = made.mapInArrow(keep_common, made.schema).toArrow().combine_chunks()
     keys = rows["key"].to_pylist()
     at = rows["at"].combine_chunks() if keys else pa.array([], pa.list_(pa.int32()))
     at = at.chunk(0) if isinstance(at, pa.ChunkedArray) else at

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ringside.llm.shards import assign_shards
 from ringside.llm.simhash import fingerprint, near_fingerprints
 from ringside.llm.token_counts import count_tokens
 from ringside.llm.topk import top_k
-from ringside.llm.toxicity import fit_toxicity
+from ringside.llm.toxicity import _coordinates, fit_toxicity
 
 # Made-up texts that try white space, control strings, scripts and lengths.
 ODD = ["", None, " ", "a", "  a  b ", "\n", "\n\nab\n c\n\n", "<|endoftext|>", "x <|endoftext|> y<|endoftext|>\nz",
@@ -88,6 +89,16 @@ def test_classifiers_tell_unseen_texts_apart(spark, fit, column, positive):
     assert fit(documents(spark, []), labels).score(documents(spark, [])).count() == 0
 
 
+def test_toxicity_learns_from_every_word_of_long_texts(spark):
+    # Made-up long texts, half of them with a made-up insult, one whose coordinate is among the last.
+    insult = next(w for w in (f"vile{i}" for i in range(9999)) if _coordinates(pa.array([w]))[1][0] > 0.98 * 2 ** 20)
+    texts = [" ".join([f"d{i}x{k}" for k in range(1700)] + [insult] * (i % 2)) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, texts), labels)
+    score = {r.doc_id: r.score for r in model.score(documents(spark, [insult, "harmless"])).collect()}
+    assert score[0] > score[1] + 0.2
+
+
 def test_near_duplicates_equal_a_brute_force_closure(spark):
     rng = np.random.default_rng(2)
     texts = [None, "", "one two", "one two", "lone words here"]
