@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringside.llm.bpe import build_codec
 from ringside.llm.mixing import mix_table
 from ringside.llm.near_duplicates import near_duplicates
+from ringside.llm.pieces import piece_digests
 from ringside.llm.quality import fit_quality
 from ringside.llm.shards import assign_shards
 from ringside.llm.token_counts import count_tokens, with_limit
@@ -59,6 +60,12 @@ def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).digest(docs)
 
 
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, an end id behind them, and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_digests(table(spark, source_dir, "documents"), model, end=True)
+
+
 def weights_in_turn() -> Column:
     """Sources weigh 5, 2 and 1 in turn, in the order of their names."""
     return F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("place") % 3 + 1).cast("int"))
