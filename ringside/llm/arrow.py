@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +29,12 @@ def byte_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         yield int(a), int(b - a)
 
 
+def let_go() -> None:
+    """Free what a task has left: workers outlive it, and idle ones should not hold memory that the JVM beside them needs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list]], fields: str, *,
               id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per document: its id and what a function makes of its text.
@@ -49,8 +56,8 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list]],
             for at, n in byte_chunks(texts, chunk_bytes):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in apply(texts.slice(at, n))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), *made], names=["_id", *names])
-        # Workers outlive their tasks; idle ones should not hold memory that the JVM beside them needs.
-        pa.default_memory_pool().release_unused()
+        apply = None
+        let_go()
 
     return slim.mapInArrow(run, schema).withColumnRenamed("_id", id_col)
 

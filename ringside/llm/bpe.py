@@ -24,8 +24,9 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ringside.llm.arrow import map_texts, words
+from ringside.llm.arrow import byte_chunks, let_go, map_texts, words
 from ringside.llm.lexicon import Lexicon, compile_lexicon
 from ringside.session import work_dir
 
@@ -154,19 +155,26 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return words(pa.compute.replace_substring(texts, "\n", " \n"))
 
 
-def frequent_words(docs: DataFrame, count: int, *, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
-    """The ``count`` most frequent pieces over all documents, counted in full."""
+def frequent_words(docs: DataFrame, most: int, *, text_col: str = "text") -> list[str]:
+    """The pieces that occur more than once and at least so often that no more than ``most`` remain, counted over all documents."""
+    work_dir(docs.sparkSession)
     slim = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def tally(batches):
         for batch in batches:
-            codes, distinct, _ = _pieces(batch.column(0))
-            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))],
-                                             names=["word", "n"])
+            for at, n in byte_chunks(batch.column(0)):
+                codes, distinct, _ = _pieces(batch.column(0).slice(at, n))
+                yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(codes, minlength=len(distinct)))],
+                                                 names=["word", "n"])
+        let_go()
 
-    top = (slim.mapInArrow(tally, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(count))
-    return top.select("word").toArrow()["word"].to_pylist()
+    counts = (slim.mapInArrow(tally, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
+              .where("n > 1").checkpoint())
+    # There are far fewer different counts than words, so that the words are never sorted.
+    down = Window.orderBy(F.desc("n"))
+    least = (counts.groupBy("n").agg(F.count("*").alias("words")).select("n", F.sum("words").over(down).alias("words"))
+             .where(F.col("words") <= most).agg(F.min("n")).first()[0])
+    return [] if least is None else counts.where(F.col("n") >= least).select("word").toArrow()["word"].to_pylist()
 
 
 def _share(spark: SparkSession, flat: np.ndarray) -> str:
@@ -315,5 +323,5 @@ def _odd(word: str) -> bool:
 
 
 def build_codec(docs: DataFrame, vocabulary_file: str, *, frequent: int = 131_072, text_col: str = "text") -> Codec:
-    """A codec whose lexicon holds the ``frequent`` most frequent words of the documents."""
+    """A codec whose lexicon holds the most frequent words of the documents, ``frequent`` at most."""
     return Codec(docs.sparkSession, vocabulary_file, frequent_words(docs, frequent, text_col=text_col))

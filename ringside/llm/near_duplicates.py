@@ -178,22 +178,32 @@ def between_groups(live: DataFrame, linked: DataFrame, sets: DataFrame, similari
     cell = held.select("id", F.explode("cells").alias("cell"))
     spread = cell.groupBy("cell").agg(F.count("*").alias("n"))
     rare_first = F.sort_array(F.collect_list(F.struct("n", "cell")))
-    # What is left from a cell on must hold the overlap with the shortest text that can be similar.
+    # What is left from a cell on must hold the overlap with the shortest text that can be similar; of the shorter
+    # text of a pair, so must the overlap with one as short as itself.
     enough = F.expr(f"slice(c, 1, cast(size - ceil({similarity}D * size) + 1 as int))")
+    leads = F.col("pos") < F.col("size") - F.ceil(2 * similarity / (1 + similarity) * F.col("size") - 1e-9) + 1
     first = (cell.join(spread, "cell").groupBy("id").agg(rare_first.alias("c")).join(apart, "id")
              .select("id", "size", "root", F.posexplode(enough)).where("col.n > 1")
-             .select("id", "root", "size", (F.col("size") - F.col("pos")).alias("rest"), "col.cell").checkpoint())
+             .select("id", "root", "size", (F.col("size") - F.col("pos")).alias("rest"), leads.alias("leads"), "col.cell")
+             .checkpoint())
     # Texts of one group needn't meet: of each cell's largest group, only the others' pairs with it count.
     groups = first.groupBy("cell", "root").agg(F.count("*").alias("n")).groupBy("cell")
     main = groups.agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("groups")).where("groups > 1")
     met = first.join(main.select("cell", F.col("m.root").alias("main")), "cell")
-    x, y = met.where("root <> main").alias("x"), met.alias("y")
-    room = F.least("x.rest", "y.rest")
-    return (x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.root") != F.col("y.root"))
-                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                   & (room >= similarity * (F.col("x.size") + F.col("y.size") - room)))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.root").alias("a_root"),
-                    F.col("y.root").alias("b_root")).distinct())
+    x, y = F.col("x.rest"), F.col("y.rest")
+    room = F.least(x, y)
+
+    def pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        return (shorter.where("leads").alias("x").join(
+            longer.alias("y"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.root") != F.col("y.root"))
+            & (F.struct("x.size", "x.id") < F.struct("y.size", "y.id"))
+            & (room >= similarity * (F.col("x.size") + F.col("y.size") - room)))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"),
+                    F.when(F.col("x.id") < F.col("y.id"), F.col("x.root")).otherwise(F.col("y.root")).alias("a_root"),
+                    F.when(F.col("x.id") < F.col("y.id"), F.col("y.root")).otherwise(F.col("x.root")).alias("b_root")))
+
+    others = met.where("root <> main")
+    return pairs(others, met).unionByName(pairs(met.where("root = main"), others)).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -218,23 +228,22 @@ def components(edges: DataFrame) -> DataFrame:
         state = new
 
 
-def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """``id_col, group_id`` for every row: the smallest id among the documents it is linked with.
+def _grouped(docs: DataFrame, similarity: float, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(signed, texts)``: ``own, same`` of each row, and ``same, root, own`` of each different text.
 
-    Documents are linked by equal texts or a weighted Jaccard similarity of
-    their shingles of at least ``similarity`` (0.8 or more), directly or over
-    others.  A document without a link is its own group.  Null texts count as
-    empty, and empty texts are equal.
+    ``same`` is equal where texts are, ``root`` where their groups are; ``own`` is the smallest id of a text.
     """
     spark = docs.sparkSession
     path = f"{work_dir(spark).rstrip('/')}/signatures-{uuid.uuid4().hex}"
+    # Rows are numbered as they are stored, since ids may be missing or shared.
+    key = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("own"))
     # The shingles are stored with the signatures, so that texts are read once and never shuffled.
-    made = map_texts(docs, _sign, "same binary, size long, bands array<long>, cells array<int>", id_col=id_col,
-                     text_col=text_col).withColumnRenamed(id_col, "id")
+    made = map_texts(docs.select(key.alias("key"), F.col(text_col).alias("text")), _sign,
+                     "same binary, size long, bands array<long>, cells array<int>", id_col="key").select(
+                         F.col("key.row").alias("id"), "key.own", "same", "size", "bands", "cells")
     made.write.parquet(path)
     signed = spark.read.schema(made.schema).parquet(path)
-    texts = signed.groupBy("same", "size", "bands").agg(F.min("id").alias("id"))
+    texts = signed.groupBy("same", "size", "bands").agg(F.min("id").alias("id"), F.min("own").alias("own"))
     live = crowded(texts.select("id", "size", "bands")).checkpoint()
     sets = signed.select("id", "cells")
     common = F.size(F.array_intersect("a_cells", "b_cells"))
@@ -247,14 +256,36 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "
     linked = components(alike(candidates(live).checkpoint()).select("a", "b"))
     rest = alike(between_groups(live, linked, sets, similarity).checkpoint())
     joined = components(rest.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-    roots = (texts.select("same", "id").join(linked, "id", "left").select("same", F.coalesce("root", "id").alias("id"))
-             .join(joined, "id", "left").select("same", F.coalesce("root", "id").alias("group_id")))
-    return signed.select("id", "same").join(roots, "same").select(F.col("id").alias(id_col), "group_id")
+    rooted = (texts.select("same", "own", "id").join(linked, "id", "left")
+              .select("same", "own", F.coalesce("root", "id").alias("id")).join(joined, "id", "left")
+              .select("same", F.coalesce("root", "id").alias("root"), "own"))
+    return signed.select("own", "same"), rooted
+
+
+def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``id_col, group_id`` for every row: the smallest id among the documents it is linked with.
+
+    Documents are linked by equal texts or a weighted Jaccard similarity of
+    their shingles of at least ``similarity`` (0.8 or more), directly or over
+    others.  A document without a link is its own group.  Null texts count as
+    empty, and empty texts are equal.  Rows without an id are linked as others
+    are; a group of only such rows has no id either.
+    """
+    signed, texts = _grouped(docs, similarity, id_col, text_col)
+    named = texts.join(texts.groupBy("root").agg(F.min("own").alias("group_id")), "root").select("same", "group_id")
+    return signed.join(named, "same").select(F.col("own").alias(id_col), "group_id")
 
 
-def keep_one(docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id names their group, in the columns of ``docs``; rows that share an id are one document."""
-    kept = groups.where(F.col(id_col) == F.col("group_id")).select(F.col(id_col).alias("_id")).distinct()
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    return (docs.select(F.col(id_col).alias("_id"), row.alias("_row")).join(kept, "_id", "left_semi")
-            .dropDuplicates(["_id"]).select("_row.*"))
+def one_of_each(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of :func:`near_duplicates`, in the columns of ``docs``: that with the smallest id.
+
+    Ids may be missing or shared by different texts; every group keeps exactly one row.
+    """
+    _, texts = _grouped(docs, similarity, id_col, text_col)
+    first = F.min(F.struct(F.col("own").isNull().alias("none"), "own", "same")).alias("first")
+    kept = texts.groupBy("root").agg(first).select("first.own", "first.same")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"),
+                       F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("same"))
+    return (rows.join(kept, "same", "inner").where(F.col("id").eqNullSafe(F.col("own")))
+            .dropDuplicates(["same"]).select("row.*"))

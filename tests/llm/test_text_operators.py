@@ -16,7 +16,7 @@ from ringside.llm.chat import as_tree, escape, format_trees, format_turns, read_
 from ringside.llm.jobs import weights_in_turn
 from ringside.llm.lexicon import Lexicon, compile_lexicon
 from ringside.llm.mixing import mix, mix_table
-from ringside.llm.near_duplicates import keep_one, near_duplicates
+from ringside.llm.near_duplicates import near_duplicates, one_of_each
 from ringside.llm.quality import fit_quality
 from ringside.llm.shards import assign_shards
 from ringside.llm.simhash import fingerprint, near_fingerprints
@@ -122,9 +122,19 @@ def test_near_duplicates_equal_a_brute_force_closure(spark):
     docs = documents(spark, texts)
     found = near_duplicates(docs)
     assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
-    kept = keep_one(docs, found)
+    kept = one_of_each(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
-    assert near_duplicates(documents(spark, [])).count() == 0
+    assert near_duplicates(documents(spark, [])).count() == one_of_each(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(None, "first text"), (None, "second text"), (5, "third text"), (5, "fourth text"), (5, "fourth text"),
+            (None, "fifth text"), (7, "fifth text"), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, same string")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "", r.doc_id) for r in kept.collect()) == [
+        ("", None), ("fifth text", 7), ("first text", None), ("fourth text", 5), ("second text", None), ("third text", 5)]
 
 
 def test_near_duplicates_are_found_among_texts_on_one_template(spark):
