@@ -18,7 +18,7 @@ from ringside.llm.arrow import rows_as_ids
 from ringside.llm.bpe import build_codec
 from ringside.llm.jobs import THRESHOLD, table, weights_in_turn
 from ringside.llm.mixing import mix
-from ringside.llm.near_duplicates import keep_one, near_duplicates
+from ringside.llm.near_duplicates import one_of_each
 from ringside.llm.quality import fit_quality
 from ringside.llm.toxicity import fit_toxicity
 from ringside.session import work_dir
@@ -42,7 +42,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of copies and near copies, the one with the smallest id."""
-    return keep_one(docs, near_duplicates(docs))
+    return one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
