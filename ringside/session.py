@@ -32,6 +32,15 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stage_dir(spark: SparkSession) -> str:
+    """The folder that sessions share, for stages and models that later ones should find.
+
+    Spark puts a new folder for each session below a checkpoint folder set at run time; this is the one above it.
+    """
+    below = work_dir(spark).rstrip("/")
+    return below if spark.conf.get("spark.checkpoint.dir", None) else below.rsplit("/", 1)[0]
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured like the production one, for tests and timing."""
     return (SparkSession.builder.master(f"local[{cores}]")

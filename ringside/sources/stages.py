@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside import __version__
-from ringside.session import work_dir
+from ringside.session import stage_dir
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -42,10 +42,11 @@ def _input_fingerprint(spark: SparkSession, source_dir: str) -> str:
 
 
 def _code_fingerprint() -> str:
-    """Digest of the library's source files, so stages never outlive the code that built them."""
+    """Digest of the source files that stages are built by, so that none outlives its code."""
     base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(base)):
+    parts = (os.path.join(base, p) for p in ("functions", "operators", "plans", "sources"))
+    for folder, _, files in sorted(f for part in parts for f in os.walk(part)):
         for name in sorted(files):
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), "rb") as fh:
@@ -80,7 +81,7 @@ class StageStore:
         key = hashlib.sha1(ident.encode()).hexdigest()[:16]
         if fresh:
             key = f"{key}-{uuid.uuid4().hex[:8]}"
-        return cls(spark, os.path.join(work_dir(spark), "stages", key))
+        return cls(spark, os.path.join(stage_dir(spark), "stages", key))
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
