@@ -24,9 +24,9 @@ def fight_totals(rounds: DataFrame, measures: list[str], trends: list[str] | Non
 
 
 def allowed_totals(paired_rounds: DataFrame, measures: list[str]) -> DataFrame:
-    """Sums of the opponent's measures over a fighter's rounds that have an opponent."""
-    return paired_rounds.groupBy(*FIGHTER_BOUT).agg(
-        *[F.coalesce(F.sum(f"{m}_allowed"), F.lit(0)).cast("long").alias(f"{m}_allowed") for m in measures])
+    """Sums and trends of the opponent's measures over a fighter's rounds that have an opponent."""
+    allowed = [f"{m}_allowed" for m in measures]
+    return fight_totals(paired_rounds, allowed, allowed)
 
 
 def result_sides(clean_results: DataFrame) -> DataFrame:

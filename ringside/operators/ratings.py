@@ -121,15 +121,15 @@ def _id_ranges(ordered: DataFrame, slice_rows: int) -> list[tuple[int, int]]:
     return ranges
 
 
-def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000) -> DataFrame:
+def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000, start: DataFrame | None = None) -> DataFrame:
     """Pre-bout ``elo_red, elo_blue, bouts_red, bouts_blue`` and post-bout ratings per bout.
 
     ``bouts`` has ``event, bout, date, fighter_red, fighter_blue, outcome``
-    (1 if red won), one row per bout, every row dated.
+    (1 if red won), one row per bout, every row dated.  ``start`` has
+    ``fighter, elo, bouts`` from before these bouts.
     """
     spark = bouts.sparkSession
     bouts = bouts.select("event", "bout", "date", "fighter_red", "fighter_blue", "outcome")
-    empty_state = spark.createDataFrame([], STATE_SCHEMA)
     root = os.path.join(work_dir(spark), "elo", uuid.uuid4().hex)
     # A distributed range sort fixes the fold order once; ids follow it.
     ordered_path = os.path.join(root, "ordered")
@@ -137,13 +137,13 @@ def elo_history(bouts: DataFrame, slice_rows: int = 2_000_000) -> DataFrame:
      .write.mode("overwrite").parquet(ordered_path))
     ordered = spark.read.parquet(ordered_path)
     ranges = _id_ranges(ordered, slice_rows)
-    state = empty_state
+    state = start if start is not None else spark.createDataFrame([], STATE_SCHEMA)
     for k, (lo, hi) in enumerate(ranges):
         part = ordered.filter(F.col("_pos").between(lo, hi)).drop("_pos")
         names = part.select(F.col("fighter_red").alias("fighter")).union(
             part.select(F.col("fighter_blue").alias("fighter"))).distinct()
-        start = state.join(names, "fighter", "left_semi")
-        out = part.groupBy(F.lit(k).alias("_k")).cogroup(start.groupBy(F.lit(k).alias("_k"))) \
+        held = state.join(names, "fighter", "left_semi")
+        out = part.groupBy(F.lit(k).alias("_k")).cogroup(held.groupBy(F.lit(k).alias("_k"))) \
             .applyInPandas(fold_slice, HISTORY_SCHEMA)
         out.write.mode("overwrite").parquet(os.path.join(root, f"slice={k}"))
         done = spark.read.parquet(os.path.join(root, f"slice={k}"))

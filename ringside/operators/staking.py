@@ -9,6 +9,8 @@ no window holds a plan's whole ledger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,20 +35,23 @@ def symmetrize(scores: DataFrame) -> DataFrame:
     return j.withColumn("winner", (F.col("p") > 0.5).cast("int"))
 
 
-def market_prices(lines: DataFrame) -> DataFrame:
-    """One row per (card_date, fighter1, fighter2): the greatest price of each side."""
-    return lines.groupBy("card_date", "fighter1", "fighter2").agg(
+def market_prices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (card_date, fighter1, fighter2) and ``by``: the greatest price of each side."""
+    return lines.groupBy(*by, "card_date", "fighter1", "fighter2").agg(
         F.max(F.when(F.col("bet") == F.col("fighter1"), F.col("price"))).alias("price1"),
         F.max(F.when(F.col("bet") == F.col("fighter2"), F.col("price"))).alias("price2"))
 
 
-def join_odds(scores: DataFrame, lines: DataFrame) -> DataFrame:
-    """Attach ``odds_red`` and ``odds_blue`` quoted for the pair in the listed direction only."""
-    mk = market_prices(lines)
+def join_odds(scores: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach ``odds_red`` and ``odds_blue`` quoted for the pair in the listed direction only.
+
+    With ``by``, columns of the lines such as the bookmaker, a score has a row for each of their values.
+    """
+    mk = market_prices(lines, by)
     s = scores.withColumns({"_r": strip("fighter_red"), "_bl": strip("fighter_blue")})
     cond = (s["date"] == mk["card_date"]) & (s["_r"] == mk["fighter1"]) & (s["_bl"] == mk["fighter2"])
     j = s.join(mk, cond, "left")
-    return j.select(*scores.columns, F.col("price1").alias("odds_red"), F.col("price2").alias("odds_blue"))
+    return j.select(*by, *scores.columns, F.col("price1").alias("odds_red"), F.col("price2").alias("odds_blue"))
 
 
 def price_edges(priced: DataFrame, prob: str = "prediction") -> DataFrame:

@@ -34,14 +34,26 @@ def fighter_bout_stage(i: Inputs) -> DataFrame:
     return FT.enrich_fights(totals, i.cards(), results)
 
 
+def fighter_bouts(i: Inputs, store: StageStore) -> DataFrame:
+    """The fighter-bout stage, saved once for all jobs over the same inputs."""
+    return store.get("fighter_bouts", lambda: fighter_bout_stage(i))
+
+
 def fighter_bout_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fighter-bout totals with trends, card date, result and duration, saved as a stage."""
-    store = StageStore.for_inputs(spark, source_dir, fresh=True)
-    df = store.get("fighter_bouts", lambda: fighter_bout_stage(Inputs(spark, source_dir)))
+    df = fighter_bouts(Inputs(spark, source_dir), StageStore.for_inputs(spark, source_dir))
     return df.select(*FIGHTER_BOUT, "date", "sig_str", "total_str_att", "sig_str_trend",
                      "total_str_att_trend", "outcome", "method", "round", "last_round_time", "total_time")
 
 
+# The statistics of a fighter-bout that get a mean and a progression over earlier bouts.
+STATISTICS = ([f"{m}{kind}{trend}" for trend in ("", "_trend") for kind in ("", "_allowed") for m in C.ROUND_MEASURES]
+              + [f"{m}_diff" for m in C.ROUND_MEASURES]
+              + [f"{m}{kind}_per_min" for kind in ("", "_allowed") for m in C.ROUND_MEASURES]
+              + [f"{m}{kind}_accuracy" for kind in ("", "_allowed") for m in C.PAIRED_MEASURES]
+              + ["round", "last_round_time", "total_time", "days_since_last_fight"])
+
+
 def engineered_stats(i: Inputs, bouts: DataFrame) -> DataFrame:
     """Differentials, per-minute rates, accuracies and rest days of the fighter-bout stage."""
     df = FT.differentials(bouts, C.ROUND_MEASURES)
@@ -52,12 +64,16 @@ def engineered_stats(i: Inputs, bouts: DataFrame) -> DataFrame:
     return df.join(dated.select(*FIGHTER_BOUT, "days_since_last_fight"), FIGHTER_BOUT, "left")
 
 
+def engineered(i: Inputs, store: StageStore) -> DataFrame:
+    """The engineered stage, saved once for all jobs over the same inputs."""
+    return store.get("engineered", lambda: engineered_stats(i, fighter_bouts(i, store)))
+
+
 def fight_engineered_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Engineered fighter-bout stage, reusing a saved fighter-bout stage when present."""
+    """Engineered fighter-bout stage, built on the saved fighter-bout stage when present."""
     i = Inputs(spark, source_dir)
     store = StageStore.for_inputs(spark, source_dir)
-    bouts = store.get("fighter_bouts", lambda: fighter_bout_stage(i))
-    eng = StageStore.for_inputs(spark, source_dir, fresh=True).save("engineered", engineered_stats(i, bouts))
+    eng = engineered(i, store)
     return eng.select(*FIGHTER_BOUT, "date", "sig_str_diff", "sig_str_per_min", "sig_str_allowed_per_min",
                       "sig_str_accuracy", "sig_str_allowed_accuracy", "days_since_last_fight")
 

@@ -160,8 +160,8 @@ def rebalance_corners(spark: SparkSession, source_dir: str, seed: int = 7) -> Da
         "event", "bout", "fighter_red", "fighter_blue", "elo_red", "elo_blue", "outcome")
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("outcome").alias("pos")).first()
     n, pos = stats["n"], stats["pos"] or 0
-    m = pos / n if n else 0.0
-    flips = int(math.floor((m - 0.5) * pos + 0.5)) if m > 0.5 else 0
+    # The whole part of (pos / n - 0.5) * pos, in integers.
+    flips = (2 * pos - n) * pos // (2 * n) if 2 * pos > n else 0
     ranked = R.rank_by_hash(rows.filter(F.col("outcome") == 1), ["event", "bout"], seed)
     chosen = ranked.filter(F.col("_rank") < flips).select("event", "bout", F.lit(1).alias("flipped"))
     out = rows.join(chosen, ["event", "bout"], "left").withColumn("flipped", F.coalesce("flipped", F.lit(0)))

@@ -8,7 +8,9 @@ source are ignored and a missing one fails fast.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,14 +75,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV scan.  Cells stay text; ``escape='"'`` keeps ``5' 11"`` intact.
+# Quotes double inside a cell, white space stays, and only a cell without quotes is null.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, *, line_breaks: bool = True) -> DataFrame:
+    """Headered CSV scan.  Cells stay text; ``5' 11"``, line breaks and empty text survive.
+
+    Files are read in parallel, each by one task; without line breaks inside
+    cells (``line_breaks=False``) a large file is split as well.
 
     With a schema, columns are picked by name and cast, whatever their order
     in the file; columns it doesn't name are left out, and those the file
     lacks are null.
     """
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    df = spark.read.options(**_CSV, multiLine=line_breaks).csv(path)
     if schema is None:
         return df.drop("_c0")  # the unnamed index column that pandas writes
     return df.select(*((F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns
@@ -93,9 +102,21 @@ def read_career_records_json(spark: SparkSession, path: str, multiline: bool = F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV export with every field quoted."""
-    (df.write.mode(mode).option("header", True).option("escape", '"')
-     .option("quoteAll", True).csv(path))
+    """Headered CSV export that :func:`read_csv` reads back as it was."""
+    df.write.mode(mode).options(**_CSV).csv(path)
+
+
+def write_json_array(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """JSON export in which every file holds one array of records."""
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opening = "["
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array([opening + text])], names=["value"])
+                opening = ","
+        yield pa.RecordBatch.from_arrays([pa.array(["]" if opening == "," else "[]"])], names=["value"])
+
+    df.select(F.to_json(F.struct(*df.columns)).alias("value")).mapInArrow(lines, "value string").write.mode(mode).text(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

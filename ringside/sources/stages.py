@@ -83,6 +83,11 @@ class StageStore:
             key = f"{key}-{uuid.uuid4().hex[:8]}"
         return cls(spark, os.path.join(stage_dir(spark), "stages", key))
 
+    @classmethod
+    def for_code(cls, spark: SparkSession) -> "StageStore":
+        """Store keyed by the library code alone, for stages whose names tell what they were made from."""
+        return cls(spark, os.path.join(stage_dir(spark), "stages", _code_fingerprint()[:16]))
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 

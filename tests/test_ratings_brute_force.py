@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 import os
 
 import pytest
@@ -152,8 +153,7 @@ def test_rebalance_corners_flips_the_stated_number_of_red_wins(spark, data_root)
     src = os.path.join(data_root, "sf0.01")
     rows, _ = fold(_bouts(src))
     pos = sum(r[5] for r in rows)
-    m = pos / len(rows)
-    want_flips = math.floor((m - 0.5) * pos + 0.5) if m > 0.5 else 0  # halves round up
+    want_flips = max(0, math.floor((Fraction(pos, len(rows)) - Fraction(1, 2)) * pos))
     got = ratings.rebalance_corners(spark, src).collect()
     assert len(got) == len(rows)
     assert sum(r.flipped for r in got) == want_flips
@@ -169,3 +169,11 @@ def test_rebalance_corners_flips_the_stated_number_of_red_wins(spark, data_root)
             assert math.isclose(r.elo_red, b[7], abs_tol=1e-6) and math.isclose(r.elo_blue, b[6], abs_tol=1e-6)
         else:
             assert (r.fighter_red, r.fighter_blue, r.outcome) == (b[3], b[4], b[5])
+
+
+def test_a_small_surplus_of_red_wins_flips_no_bout(spark, monkeypatch):
+    # Of 100 made-up bouts red wins 51: a surplus of 0.51 bouts, of which the whole part counts.
+    bouts = spark.range(100).selectExpr("'e' as event", "string(id) as bout", "date'2020-01-01' as date", "'a' as fighter_red",
+                                        "'b' as fighter_blue", "int(id < 51) as outcome", "1D as elo_red", "2D as elo_blue")
+    monkeypatch.setattr(ratings, "elo_of", lambda inputs: bouts)
+    assert ratings.rebalance_corners(spark, "").where("flipped = 1").count() == 0
