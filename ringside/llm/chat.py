@@ -1,9 +1,9 @@
 """Chat formatting of reply trees.
 
 Messages point to the message they answer.  Self-joins that double their
-reach each time find every message's root and the score of its path; the best
-leaf of each tree is followed back to the root, and that path becomes one
-conversation.  A template marks the turns, control strings inside texts are
+reach each time find every message's root and the score of its path; the leaves
+of each tree are ranked by it, the best are followed back to the root, and each
+of their paths becomes one conversation.  A template marks the turns, control strings inside texts are
 escaped reversibly, and spans tell which text a model should learn from.
 """
 
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from ringside.session import work_dir
@@ -49,22 +50,21 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def best_paths(messages: DataFrame) -> DataFrame:
-    """``tree, path``: the ids from root to leaf of each tree's best path.
+def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
+    """``tree, rank, at, id``: the messages, numbered from the root, on each tree's best ``paths`` paths.
 
-    Takes ``tree, id, parent, score``.  The path with the highest sum of
-    scores wins, then the longer one, then the smaller leaf.  A message whose
-    parent is missing is a root; a tree with several roots keeps its best path
-    over all of them; messages that answer each other in a circle have no root and are left out.
+    Takes ``tree, id, parent, score``, with one row per ``tree`` and ``id``.
+    The path with the highest sum of scores ranks first, then the longer one,
+    then the smaller leaf.  A message whose parent is missing is a root, and a
+    tree may have several; messages that answer each other in a circle have no
+    root and are left out.
     """
     nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = nodes.select("tree", F.col("id").alias("parent"), F.lit(True).alias("there"))
     reach = (nodes.join(known, ["tree", "parent"], "left")
              .select("tree", "id", F.when(F.col("there"), F.col("parent")).alias("up"), "score",
                      F.lit(1).cast("long").alias("depth")).checkpoint())
-    leaves = nodes.join(known.select("tree", F.col("parent").alias("id")).join(
-        nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_semi"),
-        ["tree", "id"], "left_anti").select("tree", "id")
+    leaves = nodes.join(nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_anti").select("tree", "id")
     jumps, total = [reach], reach.count()
     # Each round doubles the distance that `up` spans.
     while (1 << len(jumps) - 1) < total and jumps[-1].where("up is not null").limit(1).count():
@@ -76,16 +76,15 @@ def best_paths(messages: DataFrame) -> DataFrame:
             "tree", "id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
             (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))
         jumps.append(last.where("up is null").unionByName(further).checkpoint())
-    ends = jumps[-1].where("up is null").join(leaves, ["tree", "id"])
-    best = ends.groupBy("tree").agg(F.max(F.struct("score", "depth", (-F.col("id")).alias("leaf"))).alias("b"))
-    path = best.select("tree", (-F.col("b.leaf")).alias("id"), F.col("b.depth").alias("at"))
+    order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "id")
+    path = (jumps[-1].where("up is null").join(leaves, ["tree", "id"]).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= paths).select("tree", "rank", "id", F.col("depth").alias("at")))
     # Back to the root: what lies 2^i above the messages found so far, from the longest reach down.
     for i in reversed(range(len(jumps) - 1)):
         up = path.join(jumps[i].where("up is not null").select("tree", "id", "up"), ["tree", "id"])
-        path = path.unionByName(up.select("tree", F.col("up").alias("id"), (F.col("at") - (1 << i)).alias("at")))
-        path = path.checkpoint()
-    return path.groupBy("tree").agg(F.array_sort(F.collect_set(F.struct("at", "id"))).alias("p")).select(
-        "tree", F.col("p.id").alias("path"))
+        more = up.select("tree", "rank", F.col("up").alias("id"), (F.col("at") - (1 << i)).alias("at"))
+        path = path.unionByName(more).distinct().checkpoint()
+    return path
 
 
 def as_tree(turns: DataFrame, *, id_col: str = "conv_id") -> DataFrame:
@@ -101,24 +100,32 @@ def as_tree(turns: DataFrame, *, id_col: str = "conv_id") -> DataFrame:
             .select("tree", "id", (F.col("id") - 1).alias("parent"), F.lit(0.0).alias("score"), "role", "text"))
 
 
-def format_trees(messages: DataFrame, learn: str = "assistant") -> DataFrame:
-    """``tree, formatted, spans`` for each tree of ``tree, id, parent, score, role, text``.
+def format_trees(messages: DataFrame, learn: str = "assistant", *, paths: int = 1) -> DataFrame:
+    """``tree, rank, formatted, spans`` for the best ``paths`` paths of each tree of ``tree, id, parent, score, role, text``.
 
-    Only ids and scores go through the joins; the texts are shuffled once, by tree.
+    ``spans`` are the texts of role ``learn``.  Null roles and texts count as
+    empty, and a null tree is a tree too.  Of messages that share their tree
+    and id, the first by parent, score, role and text counts.  Only messages on
+    a chosen path bring their texts.
     """
     work_dir(messages.sparkSession)
-    texts = messages.groupBy("tree").agg(F.collect_list(F.struct("id", "role", "text")).alias("messages"))
-    joined = texts.join(best_paths(messages), "tree").select("tree", "path", "messages")
+    kind = messages.schema["tree"]
+    # As fields, null trees meet each other in joins.
+    said = messages.groupBy(F.struct("tree").alias("tree"), "id").agg(
+        F.min(F.struct("parent", "score", "role", "text")).alias("m")).select("tree", "id", "m.*").checkpoint()
+    chosen = best_paths(said.select("tree", "id", "parent", "score"), paths).join(said.select("tree", "id", "role", "text"), ["tree", "id"])
+    turns = (chosen.groupBy("tree", "rank").agg(F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
+             .select("tree.tree", "rank", "turns"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                said = {m["id"]: (m["role"] or "", m["text"] or "") for m in batch.column(2)[at].as_py()}
-                formatted, spans = format_turns([said[i] for i in batch.column(1)[at].as_py()], learn)
+                formatted, spans = format_turns([(t["role"] or "", t["text"] or "") for t in batch.column(2)[at].as_py()], learn)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 1), pa.array([formatted]),
+                    [batch.column(0).slice(at, 1), batch.column(1).slice(at, 1), pa.array([formatted]),
                      pa.array([[{"start": a, "end": b} for a, b in spans]],
                               pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                    names=["tree", "formatted", "spans"])
+                    names=["tree", "rank", "formatted", "spans"])
 
-    return joined.mapInArrow(write, "tree long, formatted string, spans array<struct<start:long,end:long>>")
+    fields = StructType.fromDDL("rank int, formatted string, spans array<struct<start:long,end:long>>")
+    return turns.mapInArrow(write, StructType([kind, *fields]))

@@ -1,15 +1,18 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target in words.  A source whose target reaches its size
-gives certain whole copies of all its documents; for the rest of the target,
-documents are ranked by random odds divided by their inclusion odds, and the
-lowest ranks are taken until the words are reached.  What a document
-contributes follows from its own id and one row of its source's plan, so the
-texts are never shuffled.
+gives certain whole copies of all its documents.  For the rest of the target,
+a document is included with a probability in proportion to its size, or for
+certain where that reaches 1: documents are ranked by random odds divided by
+their inclusion odds, and the lowest ranks are taken until the words are
+reached.  What a document contributes follows from its own id and size and one
+row of its source's plan, so the texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,8 +23,8 @@ from ringside.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of the ranks; words are summed by slice first, so that no source is sorted as a whole.
 SLICES = 4096
-#: A table with at most so many sources is sent to every executor.
-FEW_SOURCES = 100_000
+#: Of the documents taken last, how many may make room for another one that brings the words closer to the target.
+LAST = 16
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -33,8 +36,11 @@ def source_key(source_col: str = "source") -> Column:
     return F.struct(F.col(source_col).isNull().alias("none"), F.coalesce(source_col, F.lit("")).alias("name"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= FEW_SOURCES else df
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows written and read again: Spark then knows their size, and sends small tables to every executor."""
+    path = f"{work_dir(df.sparkSession).rstrip('/')}/mix-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
@@ -63,6 +69,13 @@ def _chance(id_col: str, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11).cast("double") + 0.5) / float(1 << 53)
 
 
+def _rank(planned: DataFrame) -> Column:
+    """Random odds by inclusion odds, as a number in (0, 1) that keeps their order; certain documents come first."""
+    inclusion = F.least(F.greatest(F.col("size") * F.col("by_size"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    odds = (F.col("chance") / (1 - F.col("chance"))) / (inclusion / (1 - inclusion))
+    return odds / (1 + odds)
+
+
 def plan_mix(docs: DataFrame, weigh: Column, *, share: float = 1.5, most: float = 2.0, seed: int = 7,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
     """Plan a mix; returns ``(sized, plan)``.
@@ -70,68 +83,73 @@ def plan_mix(docs: DataFrame, weigh: Column, *, share: float = 1.5, most: float
     ``weigh`` gives a source's weight from ``place``, its place by code point
     from 0, null last.  ``sized`` has ``id, key, size, chance`` for every
     document, ``plan`` one row per source: its size and target, the certain
-    copies, the last rank taken for one more, and one document that brings
-    the words closest to the target.  Null texts have no words; repeated ids
-    share their chance and so their fate.
+    copies, the last rank taken for one more, and up to one document to add
+    and one to leave out, which bring the words closest to the target.  Null
+    texts have no words; repeated ids share their chance and so their fate.
     """
     work_dir(docs.sparkSession)
     sized = docs.select(F.col(id_col).alias("id"), source_key(source_col).alias("key"),
                         word_count(text_col).alias("size"), _chance(id_col, seed).alias("chance")).checkpoint()
-    sources = (sized.groupBy("key").agg(F.sum("size").alias("source_size"))
+    sources = (sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.sum(F.col("size").cast("double") * F.col("size")).alias("squares"))
                .withColumn("place", F.row_number().over(Window.orderBy("key")) - 1)
-               .select("key", "source_size", weigh.cast("double").alias("weight")))
+               .select("key", "source_size", "squares", weigh.cast("double").alias("weight")))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # Within rounding of a whole number, the copies are certain.
-    aimed = (targets(sources, share, most).withColumn("copies", F.floor(ratio + 1e-9).cast("int"))
-             .withColumn("wanted", F.greatest(F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)))
-             .withColumn("inclusion", F.least(F.greatest(ratio - F.col("copies"), F.lit(1e-12)), F.lit(1 - 1e-12)))
-             .checkpoint())
-    odds = (F.col("chance") / (1 - F.col("chance"))) / (F.col("inclusion") / (1 - F.col("inclusion")))
-    ranked = sized.join(_small(aimed), "key").select(
-        "key", "id", "size", "wanted", "copies", odds.alias("rank"),
-        F.floor(F.col("chance") * SLICES).cast("int").alias("slice"))  # ranks rise with the chance
-    slices = (ranked.groupBy("key", "slice").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-              .withColumn("before", F.sum("words").over(Window.partitionBy("key").orderBy("slice")) - F.col("words"))
-              .where((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted")))
-              .groupBy("key").agg(F.min("slice").alias("slice"), F.min("before").alias("before")).checkpoint())
+    aimed = _stored(targets(sources, share, most).join(sources.select("key", "squares"), "key")
+                    .withColumn("copies", F.floor(ratio + 1e-9).cast("int"))
+                    .withColumn("wanted", F.greatest(F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)))
+                    # With probabilities of size times this, the words expected are the words wanted.
+                    .withColumn("by_size", F.coalesce(F.try_divide("wanted", "squares"), F.lit(0.0))).drop("squares"))
+    joined = sized.join(aimed, "key")
+    ranked = joined.select("key", "id", "size", "wanted", _rank(joined).alias("rank")).withColumn(
+        "slice", F.floor(F.col("rank") * SLICES).cast("int"))
+    slices = _stored(ranked.groupBy("key", "slice").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
+                     .withColumn("before", F.sum("words").over(Window.partitionBy("key").orderBy("slice")) - F.col("words"))
+                     .where((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted")))
+                     .groupBy("key").agg(F.min("slice").alias("slice"), F.min("before").alias("before")))
     running = F.col("before") + F.sum("size").over(Window.partitionBy("key").orderBy("rank"))
-    within = (ranked.join(_small(slices), ["key", "slice"]).withColumn("running", running)
+    within = (ranked.join(slices, ["key", "slice"]).withColumn("running", running)
               .where(F.col("running") <= F.col("wanted"))
               .groupBy("key").agg(F.max("rank").alias("cut"), F.max("running").alias("reached")))
-    cuts = (aimed.join(slices, "key", "left").join(within, "key", "left")
-            .withColumn("missing", F.col("wanted") - F.coalesce("reached", "before", F.lit(0.0)))
-            .select("key", "source_size", "target", "copies", "inclusion", F.col("slice").alias("last_slice"), "cut",
-                    "missing").checkpoint())
-    off = F.abs(F.col("size") - F.col("missing"))
-    untaken = (F.col("slice") >= F.col("last_slice")) & F.coalesce(F.col("rank") > F.col("cut"), F.lit(True))
-    best = (ranked.drop("copies").join(_small(cuts), "key").where(untaken & (off < F.col("missing")))
-            .groupBy("key").agg(F.min(F.struct(off.alias("off"), "rank", "id")).alias("best")))
-    return sized, cuts.join(best.select("key", F.col("best.id").alias("extra")), "key", "left").checkpoint()
+    # Where the last slice gives nothing, its lower end is the cut.
+    cuts = _stored(aimed.join(slices, "key", "left").join(within, "key", "left")
+                   .withColumn("missing", F.col("wanted") - F.coalesce("reached", "before", F.lit(0.0)))
+                   .select("key", "source_size", "target", "copies", "by_size", "missing",
+                           F.coalesce("cut", F.col("slice") / SLICES - 1e-15, F.when(F.col("wanted") > 0, 2.0).otherwise(-1.0)).alias("cut")))
+    aside = ranked.select("key", "id", "size", "rank").join(cuts.select("key", "cut", "missing"), "key").where("missing > 0 and size > 0")
+    last = Window.partitionBy("key").orderBy(F.desc("rank"), "id")
+    taken = aside.where("rank <= cut").withColumn("n", F.row_number().over(last)).where(F.col("n") <= LAST)
+    nobody = cuts.select("key", F.lit(None).cast(sized.schema["id"].dataType).alias("gone"), F.lit(0).cast("long").alias("room"))
+    leaving = taken.select("key", F.col("id").alias("gone"), F.col("size").alias("room")).unionByName(nobody)
+    # One document of each size stands for all.
+    spare = aside.where("rank > cut").groupBy("key", "size", "missing").agg(F.min("id").alias("extra"))
+    off = F.abs(F.col("size") - F.col("room") - F.col("missing"))
+    best = (spare.join(leaving, "key").where(off < F.col("missing")).groupBy("key")
+            .agg(F.min(F.struct(off.alias("off"), "room", "size", "extra", "gone")).alias("best")))
+    return sized, _stored(cuts.drop("missing").join(best.select("key", "best.extra", "best.gone"), "key", "left"))
 
 
 def copies(planned: DataFrame) -> Column:
     """How often the mix takes a row of ``sized`` joined with its source's plan."""
-    odds = (F.col("chance") / (1 - F.col("chance"))) / (F.col("inclusion") / (1 - F.col("inclusion")))
-    part = F.floor(F.col("chance") * SLICES).cast("int")
-    more = ((part < F.col("last_slice")) | ((part == F.col("last_slice")) & (odds <= F.col("cut")))
-            | (F.col("id") == F.col("extra")))
-    return F.col("copies") + F.coalesce(more, F.lit(False)).cast("int")
+    gone = F.coalesce(F.col("id") == F.col("gone"), F.lit(False))
+    more = ((_rank(planned) <= F.col("cut")) & ~gone) | F.coalesce(F.col("id") == F.col("extra"), F.lit(False))
+    return F.col("copies") + more.cast("int")
 
 
 def mix_table(docs: DataFrame, weigh: Column, **options) -> DataFrame:
     """``id, size, source_size, target, taken`` for every document: the words that the mix takes of it."""
     sized, plan = plan_mix(docs, weigh, **options)
-    planned = sized.join(_small(plan), "key")
+    planned = sized.join(plan, "key")
     return planned.select("id", "size", "source_size", "target", (copies(planned) * F.col("size")).alias("taken"))
 
 
-def mix(docs: DataFrame, weigh: Column, *, id_col: str = "doc_id", source_col: str = "source", seed: int = 7,
-        **options) -> DataFrame:
+def mix(docs: DataFrame, weigh: Column, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        seed: int = 7, **options) -> DataFrame:
     """The mixed documents, with the columns of ``docs``: each as often as the plan takes it."""
-    _, plan = plan_mix(docs, weigh, id_col=id_col, source_col=source_col, seed=seed, **options)
+    _, plan = plan_mix(docs, weigh, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     keyed = docs.select(row.alias("row"), F.col(id_col).alias("id"), source_key(source_col).alias("key"),
-                        _chance(id_col, seed).alias("chance"))
-    planned = keyed.join(_small(plan), "key")
+                        word_count(text_col).alias("size"), _chance(id_col, seed).alias("chance"))
+    planned = keyed.join(plan, "key")
     return (planned.select("row", copies(planned).alias("n")).where("n > 0")
             .select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*"))

@@ -198,6 +198,13 @@ def test_chats_come_back_from_their_format(spark):
     got = {r.tree: (read_turns(r.formatted), [r.formatted[s.start:s.end] for s in r.spans])
            for r in format_trees(trees).collect()}
     assert got == {1: ([("user", "q"), ("assistant", "good"), ("user", "more")], ["good"]), 3: ([("", "orphan")], [])}
+    # All leaves rank, by score, length and id; null trees, text ids and repeated messages have their place.
+    odd = spark.createDataFrame([("a" if r.tree == 1 else None, r.id, r.parent, r.score, r.role, r.text, 1) for r in
+                                 trees.where("tree <> 2").collect() * 2],
+                                "tree string, id long, parent long, score double, role string, text string, rank int")
+    every = format_trees(odd, paths=9).orderBy("tree", "rank").collect()
+    assert [(r.tree, r.rank, [t for _, t in read_turns(r.formatted)]) for r in every] == [
+        (None, 1, ["orphan"]), ("a", 1, ["q", "good", "more"]), ("a", 2, ["q", "bad", ""])]
     turns = spark.createDataFrame([(1, t, "user", f"t{t}") for t in reversed(range(21))] + [(1, 5, "user", "t5")],
                                   "conv_id long, turn long, role string, text string")
     only = format_trees(as_tree(turns)).collect()
