@@ -185,7 +185,9 @@ def _share(spark: SparkSession, flat: np.ndarray) -> str:
     target = jvm.org.apache.hadoop.fs.Path(path)
     out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
     try:
-        out.write(jvm.java.util.Base64.getDecoder().decode(base64.b64encode(flat.tobytes()).decode()))
+        data = flat.view(np.uint8)
+        for at in range(0, len(data), 3 << 18):
+            out.write(jvm.java.util.Base64.getDecoder().decode(base64.b64encode(data[at:at + (3 << 18)]).decode()))
     finally:
         out.close()
     spark.sparkContext.addFile(path)
@@ -204,6 +206,8 @@ class Codec:
         entries = {w.encode(): merger.encode(text) for w, text in inside.items()}
         del merger, inside
         self.lexicon = _share(spark, compile_lexicon(entries))
+        del entries
+        let_go()
         self.vocabulary = spark.sparkContext.broadcast(vocabulary)  # one vocabulary, whatever the data
 
     def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:

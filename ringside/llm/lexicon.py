@@ -8,6 +8,8 @@ and a table by place gives the token ids.  The array can be memory-mapped.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 
@@ -19,17 +21,16 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
     of each word's ids; ids.
     """
     words = sorted(entries)
-    registry: dict[tuple, int] = {}
-    states: list[tuple[bool, tuple]] = []
+    # A state is 1 or 0 for accepting or not, then its edges, each as ``target << 8 | byte``; packed, they take little room.
+    registry: dict[bytes, int] = {}
     reach: list[int] = []  # words accepted from a state on
 
-    def freeze(final: bool, edges: list[tuple[int, int]]) -> int:
-        key = (final, tuple(edges))
+    def freeze(final: bool, edges: list[int]) -> int:
+        key = array("q", [final, *edges]).tobytes()
         state = registry.get(key)
         if state is None:
-            state = registry[key] = len(states)
-            states.append(key)
-            reach.append(final + sum(reach[t] for _, t in edges))
+            state = registry[key] = len(reach)
+            reach.append(final + sum(reach[e >> 8] for e in edges))
         return state
 
     # Open states along the last word: [accepting, frozen edges].
@@ -39,7 +40,7 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
     def close(depth: int) -> None:
         while len(path) > depth + 1:
             final, edges = path.pop()
-            path[-1][1].append((last[len(path) - 1], freeze(final, edges)))
+            path[-1][1].append(freeze(final, edges) << 8 | last[len(path) - 1])
 
     for word in words:
         shared = 0
@@ -51,20 +52,19 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
         last = word
     close(0)
     root = freeze(*path[0])
-    n = len(states)
+    n = len(reach)
 
-    keys, targets, before = [], [], []
-    for state, (final, edges) in enumerate(states):
+    keys, targets, before, accepting = array("q"), array("q"), array("q"), np.zeros(n, np.int64)
+    for state, key in enumerate(registry):
         number = (state - root) % n  # the root is state 0
-        seen = int(final)
-        for byte, target in edges:
-            keys.append(number << 8 | byte)
-            targets.append((target - root) % n)
+        seen, *edges = array("q", key)
+        accepting[number] = seen
+        for edge in edges:
+            keys.append(number << 8 | edge & 255)
+            targets.append(((edge >> 8) - root) % n)
             before.append(seen)
-            seen += reach[target]
+            seen += reach[edge >> 8]
     order = np.argsort(np.array(keys, np.int64), kind="stable")
-    accepting = np.zeros(n, np.int64)
-    accepting[[(s - root) % n for s, (final, _) in enumerate(states) if final]] = 1
     starts = np.cumsum([0, *(len(entries[w]) for w in words)])
     ids = [i for w in words for i in entries[w]]
     return np.concatenate([np.array([len(keys), n, len(words), len(ids)], np.int64),

@@ -137,10 +137,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic"
                 pa.array(ends, pa.int32()), pa.array(flat[kept]))], names=["key", "at"])
 
     # Arrow buffers hold the whole sample; each example is a view of them.
-    rows = made.mapInArrow(keep_common, made.schema).toArrow().combine_chunks()
-    keys = rows["key"].to_pylist()
-    at = rows["at"].combine_chunks() if keys else pa.array([], pa.list_(pa.int32()))
-    at = at.chunk(0) if isinstance(at, pa.ChunkedArray) else at
-    values, ends = at.values.to_numpy(), at.offsets.to_numpy()
-    order = sorted(range(len(keys)), key=lambda i: (zlib.crc32(str(keys[i]["id"]).encode()), str(keys[i]["id"]), i))
-    return ftrl([(int(keys[i]["label"] > 0), values[ends[i]:ends[i + 1]]) for i in order])
+    examples = []
+    for batch in made.mapInArrow(keep_common, made.schema).toArrow().to_batches():
+        values, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+        for key, a, b in zip(batch.column(0).to_pylist(), ends, ends[1:]):
+            examples.append((zlib.crc32(str(key["id"]).encode()), str(key["id"]), int(key["label"] > 0), values[a:b]))
+    examples.sort(key=lambda e: e[:2])
+    return ftrl([e[2:] for e in examples])
