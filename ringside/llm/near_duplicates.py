@@ -284,8 +284,10 @@ def one_of_each(docs: DataFrame, *, similarity: float = 0.8, id_col: str = "doc_
     """
     _, texts = _grouped(docs, similarity, id_col, text_col)
     first = F.min(F.struct(F.col("own").isNull().alias("none"), "own", "same")).alias("first")
-    kept = texts.groupBy("root").agg(first).select("first.own", "first.same")
+    pick = lambda row, same: F.struct(F.col(row).alias("id"), F.col(same).alias("same")).alias("pick")
+    kept = texts.groupBy("root").agg(first).select(pick("first.own", "first.same"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"),
                        F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("same"))
-    return (rows.join(kept, "same", "inner").where(F.col("id").eqNullSafe(F.col("own")))
-            .dropDuplicates(["same"]).select("row.*"))
+    # A merge join leaves the rows where repeated ones are dropped, so that texts are shuffled once.
+    return (rows.select("row", pick("id", "same")).join(kept.hint("merge"), "pick", "left_semi")
+            .dropDuplicates(["pick"]).select("row.*"))
