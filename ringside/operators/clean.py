@@ -78,17 +78,21 @@ def canonical_division(weightclass: Column, divisions: list[str] = DIVISIONS) ->
     return F.coalesce(*[F.when(label.contains(d), F.lit(d)) for d in divisions])
 
 
+def result_versions(raw: DataFrame) -> DataFrame:
+    """Raw results with normalised keys and method, exact repeats once."""
+    others = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "METHOD")]
+    # Keys must be present (see type_rounds); repeats collapse map-side.
+    return raw.select(strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), strip("METHOD").alias("METHOD"),
+                      *others).filter(F.col("EVENT").isNotNull() & F.col("BOUT").isNotNull()).distinct()
+
+
 def typed_bouts(raw: DataFrame, formats: list[str] | None = STANDARD_FORMATS) -> DataFrame:
     """One typed row per bout: normalised keys, repeats once, ambiguous keys dropped.
 
     ``formats=None`` keeps every round format.  A key still on two different
     rows after de-duplication is ambiguous and dropped as a whole.
     """
-    others = [c for c in raw.columns if c.upper() not in ("EVENT", "BOUT", "METHOD")]
-    # Keys must be present (see type_rounds); repeats collapse map-side.
-    raw = raw.select(strip("EVENT").alias("EVENT"), bout_title("BOUT").alias("BOUT"), strip("METHOD").alias("METHOD"),
-                     *others).filter(F.col("EVENT").isNotNull() & F.col("BOUT").isNotNull()).distinct()
-    typed = raw.select(
+    typed = result_versions(raw).select(
         F.col("EVENT").alias("event"), F.col("BOUT").alias("bout"),
         F.col("OUTCOME").alias("outcome_pair"), F.col("WEIGHTCLASS").alias("weightclass"),
         F.col("METHOD").alias("method"), P.integer("ROUND").alias("round"),
@@ -203,6 +207,28 @@ def clean_rounds(raw: DataFrame) -> DataFrame:
     return with_opponents(type_rounds(raw))
 
 
+def bout_standing(results: DataFrame, rounds: DataFrame, cards: DataFrame,
+                  formats: list[str] = STANDARD_FORMATS) -> DataFrame:
+    """Every bout of the raw results or rounds with its card's date and the first ``reason`` not to learn from it.
+
+    The reason is null for a bout with one result, a date, a round format of
+    ``formats`` and rounds that name exactly the two fighters of its title.
+    """
+    listed = result_versions(results).groupBy(F.col("EVENT").alias("event"), F.col("BOUT").alias("bout")).agg(
+        F.count("*").alias("versions"), F.max("TIME_FORMAT").alias("time_format"))
+    named = rounds.select(strip("EVENT").alias("event"), bout_title("BOUT").alias("bout"), strip("FIGHTER").alias("fighter"))
+    fought = named.dropna().distinct().groupBy(*BOUT_KEY).agg(
+        F.count("*").alias("fighters"), F.min("fighter").alias("first"), F.max("fighter").alias("last"))
+    bouts = listed.join(fought, BOUT_KEY, "full").join(cards.select("event", "date"), "event", "left")
+    red, blue = _names(F.col("bout"))
+    both = (F.col("fighters") == 2) & (F.col("first") == F.least(red, blue)) & (F.col("last") == F.greatest(red, blue))
+    reason = (F.when(F.col("versions").isNull(), "no result").when(F.col("versions") > 1, "ambiguous result")
+              .when(F.col("date").isNull(), "no date")
+              .when(~F.coalesce(F.col("time_format").isin(formats), F.lit(False)), "format")
+              .when(F.col("fighters").isNull(), "no rounds").when(~F.coalesce(both, F.lit(False)), "fighters"))
+    return bouts.select("event", "bout", "date", reason.alias("reason"))
+
+
 # ---------------------------------------------------------------- fighters
 
 PROFILE_FIELDS = ["FIGHTER", "HEIGHT", "WEIGHT", "REACH", "STANCE", "DOB", "URL"]

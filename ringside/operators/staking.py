@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringside.functions.parse import implied_probability
+from ringside.functions.parse import implied_probability, nan_to_null
 from ringside.functions.text import strip
 
 SCORE_KEY = ["event", "bout", "fighter_red"]
@@ -213,10 +213,14 @@ def flat_stake_profit(priced: DataFrame, start: float = 1000.0, share: float = 0
                       (F.lit(start) * F.coalesce(F.product(factor), F.lit(1.0))).alias("final_cash"))
 
 
+def probability_bin(prob: Column, bins: int = 10) -> Column:
+    """Right-closed bin of equal width, counted from 0; a probability of 0 joins the first."""
+    return F.greatest(F.ceil(prob * bins) - 1, F.lit(0)).cast("int")
+
+
 def reliability_curve(scored: DataFrame, prob: str = "prediction", label: str = "outcome", bins: int = 10) -> DataFrame:
     """Mean prediction and share of positives per non-empty right-closed bin."""
-    b = F.greatest(F.ceil(F.col(prob) * bins) - 1, F.lit(0)).cast("int")
-    return scored.groupBy(b.alias("bin")).agg(
+    return scored.groupBy(probability_bin(F.col(prob), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(prob).alias("mean_prediction"),
         F.avg(F.col(label).cast("double")).alias("fraction_positive"))
 
@@ -247,3 +251,27 @@ def bookmaker_margins(lines: DataFrame, books: list[str]) -> DataFrame:
     all_books = lines.sparkSession.createDataFrame([(b,) for b in books], "book string")
     return all_books.join(g, "book", "left").select(
         "book", F.coalesce("markets", F.lit(0)).cast("long").alias("markets"), "mean_overround")
+
+
+def market_baseline(lines: DataFrame, bouts: DataFrame, books: list[str]) -> DataFrame:
+    """What one unit on every price earned, per book and bin of implied probability.
+
+    ``lines`` are ordinary odds lines and ``bouts`` rated bouts.  A market
+    belongs to the only bout of its date between its two fighters, in either
+    order; without exactly one it is left out.
+    """
+    pair = lambda a, b: (F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    winner = F.when(F.col("outcome") == 1, F.col("fighter_red")).otherwise(F.col("fighter_blue"))
+    fought = (bouts.dropna(subset=["fighter_red", "fighter_blue"])
+              .groupBy(F.col("date").alias("card_date"), *pair("fighter_red", "fighter_blue"))
+              .agg(F.count("*").alias("bouts"), F.max(winner).alias("winner")).filter("bouts = 1"))
+    quoted = (lines.filter("bet in (fighter1, fighter2)").groupBy("card_date", "fighter1", "fighter2", "bet")
+              .agg(*(F.max(nan_to_null(b)).alias(b) for b in books)))
+    bets = quoted.select("card_date", *pair("fighter1", "fighter2"), "bet", *books).join(fought, ["card_date", "low", "high"])
+    q = F.col("q")
+    won = F.col("bet") == F.col("winner")
+    prices = bets.select("bet", "winner", F.inline(F.array(*(
+        F.struct(F.lit(b).alias("book"), implied_probability(b).alias("q")) for b in books)))).filter("q is not null")
+    return prices.groupBy("book", probability_bin(q).alias("bin")).agg(
+        F.count("*").alias("bets"), F.avg("q").alias("mean_q"), F.avg(won.cast("double")).alias("win_share"),
+        F.avg(F.when(won, F.try_divide(F.lit(1.0), q) - 1).otherwise(-1.0)).alias("roi"))

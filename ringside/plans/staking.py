@@ -10,6 +10,7 @@ from ringside.operators import clean as C
 from ringside.operators import staking as S
 from ringside.plans import sql_common as SQL
 from ringside.plans.inputs import Inputs
+from ringside.plans.ratings import RATED_BOUTS_SQL
 from ringside.sources.raw import BOOKS
 
 BOOK = "betonline"
@@ -146,6 +147,12 @@ def bookmaker_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.bookmaker_margins(C.ordinary_lines(Inputs(spark, source_dir).raw("odds_lines")), BOOKS)
 
 
+def market_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What betting without a model earned at each bookmaker and price level: the bar for a staking plan."""
+    i = Inputs(spark, source_dir)
+    return S.market_baseline(C.ordinary_lines(i.raw("odds_lines")), i.rated_bouts(), BOOKS)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PRICED = f"""ord AS (
@@ -301,3 +308,21 @@ m AS (SELECT book, card_date, fighter1, fighter2,
 ok AS (SELECT book, {SQL.implied('p1')} + {SQL.implied('p2')} - 1 AS overround FROM m WHERE n1 = 1 AND n2 = 1)
 SELECT books.book, COUNT(ok.book) AS markets, AVG(ok.overround) AS mean_overround
 FROM books LEFT JOIN ok USING (book) GROUP BY books.book"""
+
+MARKET_BASELINE_SQL = f"""WITH rb AS ({RATED_BOUTS_SQL}),
+ord AS (
+  SELECT CASE WHEN regexp_full_match(card_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(card_date AS DATE) END AS card_date,
+         {SQL.strip('fighter1')} AS fighter1, {SQL.strip('fighter2')} AS fighter2, {SQL.strip('bet')} AS bet, book, price
+  FROM (UNPIVOT odds_lines ON {', '.join(BOOKS)} INTO NAME book VALUE price)
+  WHERE bet_type = 'Ordinary' AND NOT isnan(price)),
+one AS (SELECT book, card_date, fighter1, fighter2, bet, MAX(price) AS price FROM ord
+        WHERE bet = fighter1 OR bet = fighter2 GROUP BY ALL),
+bets AS (
+  SELECT one.book, {SQL.implied('MAX(one.price)')} AS q,
+         MAX(CASE WHEN rb.outcome = 1 THEN fighter_red ELSE fighter_blue END) = one.bet AS won
+  FROM one JOIN rb ON rb.date = card_date AND (fighter_red = fighter1 AND fighter_blue = fighter2
+                                               OR fighter_red = fighter2 AND fighter_blue = fighter1)
+  GROUP BY one.book, card_date, fighter1, fighter2, one.bet HAVING COUNT(*) = 1)
+SELECT book, CAST(greatest(ceil(q * 10) - 1, 0) AS INTEGER) AS bin, COUNT(*) AS bets, AVG(q) AS mean_q,
+       AVG(CAST(won AS INTEGER)) AS win_share, AVG(CASE WHEN won THEN 1 / q - 1 ELSE -1 END) AS roi
+FROM bets GROUP BY ALL"""
