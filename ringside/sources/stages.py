@@ -45,7 +45,7 @@ def _code_fingerprint() -> str:
     """Digest of the source files that stages are built by, so that none outlives its code."""
     base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
-    parts = (os.path.join(base, p) for p in ("functions", "operators", "plans", "sources"))
+    parts = (os.path.join(base, p) for p in ("functions", "operators", "plans", "sources", "streaming"))
     for folder, _, files in sorted(f for part in parts for f in os.walk(part)):
         for name in sorted(files):
             if name.endswith(".py"):
