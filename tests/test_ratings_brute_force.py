@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from fractions import Fraction
 import os
 
+import pyarrow as pa
 import pytest
 
+from ringside.operators import ratings as R
 from ringside.plans import ratings
 from ringside.sources.raw import read_table
 from tests.conftest import duck_rows
@@ -177,3 +180,21 @@ def test_a_small_surplus_of_red_wins_flips_no_bout(spark, monkeypatch):
                                         "'b' as fighter_blue", "int(id < 51) as outcome", "1D as elo_red", "2D as elo_blue")
     monkeypatch.setattr(ratings, "elo_of", lambda inputs: bouts)
     assert ratings.rebalance_corners(spark, "").where("flipped = 1").count() == 0
+
+
+def test_ratings_follow_bouts_as_they_stream():
+    """Bouts that were rated leave the task before later ones are read."""
+    taken = []
+
+    def batches():
+        for k in range(3):
+            taken.append(k)
+            yield pa.RecordBatch.from_pydict({
+                "event": ["e"], "bout": [f"A vs. B {k}"], "date": [dt.date(2020, 1, 1 + k)], "fighter_red": ["A"], "fighter_blue": ["B"],
+                "outcome": pa.array([1], pa.int32()), "_pos": [k], "elo": pa.nulls(1, pa.float64()), "bouts": pa.nulls(1, pa.int32())})
+
+    out = R.fold_slice(batches())
+    first = next(out)
+    assert taken == [0] and first["elo_red_after"].to_pylist() == [1050.0]
+    rest = [row for batch in out for row in batch.to_pylist()]
+    assert [(r["fighter_red"], r["bouts_red"]) for r in rest if r["kind"] == "state"] == [("A", 3), ("B", 3)]
