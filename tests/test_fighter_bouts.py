@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import clean as C
 from ringside.operators import fights as FT
+from ringside.plans import history as PH
 
 # Made up for these tests: event, bout, round, fighter, landed strikes.
 ROUNDS = [("E", "A vs. B", 1, "A", 4), ("E", "A vs. B", 1, "B", 1), ("E", "A vs. B", 2, "A", 8), ("E", "A vs. B", 2, "B", None),
@@ -32,3 +33,11 @@ def test_rolled_up_figures_equal_grouped_ones(spark, batch):
         got = rows[tuple(r[c] for c in key)]
         assert [got[c] for c in wanted.columns] == [pytest.approx(x) if isinstance(x, float) else x for x in r]
         assert str(got["date"]) == "2020-01-01"
+
+
+def test_engineered_statistics_move_no_rows(spark):
+    columns = [f"{m}{kind} long" for m in C.ROUND_MEASURES for kind in ("", "_allowed")]
+    bouts = spark.createDataFrame([], ", ".join(["event string, bout string, fighter string, date date, total_time int",
+                                                 "days_since_last_fight int", *columns]))
+    assert "Exchange" not in PH.engineered_stats(bouts)._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" not in PH.engineered_stats(bouts)._jdf.queryExecution().executedPlan().toString()
