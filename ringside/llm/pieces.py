@@ -164,6 +164,17 @@ class Encoder:
         return ids
 
 
+_MADE: dict[bytes, Encoder] = {}
+
+
+def encoder_of(pieces: Pieces) -> Encoder:
+    """The process's encoder for a model: tasks that follow one another share what it remembers of words and tokens."""
+    if pieces.model not in _MADE:
+        _MADE.clear()
+        _MADE[pieces.model] = Encoder(pieces)
+    return _MADE[pieces.model]
+
+
 class _Known(dict):
     """Tokens by word; long words aren't kept."""
 
@@ -233,7 +244,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *, end: bool = False, id_col
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))  # one vocabulary, whatever the data
 
     def start() -> Callable[[pa.Array], list]:
-        encode, last = Encoder(pieces.value).encode, [pieces.value.end] * end
+        encode, last = encoder_of(pieces.value).encode, [pieces.value.end] * end
         return lambda texts: [_lists(encode(t) + array("i", last) for t in texts.to_pylist())]
 
     return map_texts(docs, start, "token_ids array<int>", id_col=id_col, text_col=text_col)
@@ -264,7 +275,7 @@ def piece_digests(docs: DataFrame, model_file: str, *, end: bool = False, id_col
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
     def start() -> Callable[[pa.Array], list]:
-        encode, decode, last = Encoder(pieces.value).encode, Decoder(pieces.value).text, [pieces.value.end] * end
+        encode, decode, last = encoder_of(pieces.value).encode, Decoder(pieces.value).text, [pieces.value.end] * end
         decimal = [str(i) for i in range(len(pieces.value.names))]
 
         def digest(texts: pa.Array) -> list:

@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from ringside.llm.pieces import Decoder, Encoder, Pieces, decode_pieces, encode_pieces, piece_digests
+from ringside.llm.pieces import Decoder, Encoder, Pieces, decode_pieces, encode_pieces, encoder_of, piece_digests
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["", " ", "  two  spaces ", "▁ mark ▁▁x", "<s> </s> <0x0A>", "line\n\n\tend\r\n", "a" * 70, "日本語🎉é́\0", "xyz" * 400]
@@ -48,3 +48,7 @@ def test_tables_with_odd_rows(spark, coder):
     assert {r.doc_id: r.n_tokens for r in piece_digests(docs, MODEL).collect()} == {
         i: len(library.encode(t or "")) for i, t, _ in rows}
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_tasks_of_a_process_share_their_encoder():
+    assert encoder_of(Pieces.load(MODEL)) is encoder_of(Pieces.load(MODEL))
